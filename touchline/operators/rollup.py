@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.schema import ROLLUP_DIMENSIONS
 
@@ -11,12 +12,16 @@ from touchline.schema import ROLLUP_DIMENSIONS
 def hit_dimensions(hits: DataFrame) -> DataFrame:
     """Hits reduced to the report dimensions, the session and its engaged flag.
 
-    ``report_date`` is the UTC calendar date of the event; a null engaged flag
-    counts as not engaged.
+    ``report_date`` is the UTC calendar date of the event: a zone-less
+    timestamp is already UTC wall-clock time, a zoned one is converted. A null
+    engaged flag counts as not engaged.
     """
+    if isinstance(hits.schema["event_ts"].dataType, T.TimestampNTZType):
+        utc = F.col("event_ts")
+    else:
+        utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("event_ts").cast("timestamp_ntz"))
     return hits.select(
-        F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                     F.col("event_ts").cast("timestamp_ntz"))).alias("report_date"),
+        F.to_date(utc).alias("report_date"),
         *[c for c in ROLLUP_DIMENSIONS if c != "report_date"],
         "session_id",
         F.coalesce(F.col("is_engaged"), F.lit(False)).alias("engaged"),

@@ -409,9 +409,7 @@ def sort_chronological(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    from touchline.schema import HIT_SCHEMA
-    hits = spark.read.schema(HIT_SCHEMA).parquet(table_path(folder, "hit_events"))
-    return rollup(hits)
+    return rollup(spark.read.parquet(table_path(folder, "hit_events")))
 
 
 def quarantine_report_rows(spark: SparkSession, folder: str) -> DataFrame:
