@@ -18,8 +18,15 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 3
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                checkpoint: bool = True) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` (which should be unique) across the whole frame."""
+                checkpoint: bool | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ``order`` (which should be unique) across the whole frame.
+
+    ``checkpoint`` defaults to whether the session has a checkpoint folder.
+    Without one, both uses of the sorted rows read the same reused shuffle,
+    which keeps partition contents identical as long as it is not recomputed.
+    """
+    if checkpoint is None:
+        checkpoint = bool(df.sparkSession.sparkContext.getCheckpointDir())
     ordered = df.orderBy(*order)
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
                      .withColumn("_idx", F.monotonically_increasing_id()

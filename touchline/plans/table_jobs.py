@@ -68,7 +68,6 @@ from touchline.sources.uploads import (
     side_rows,
 )
 from touchline.sources.warehouse import LeadTable, Staging, storage_schema_rows
-from touchline.session import fresh_path
 
 # The reporting screen's standard views.
 KPI_VIEW = report_ops.LeadFilter(dt.date(2024, 1, 1), dt.date(2024, 6, 30),
@@ -420,17 +419,17 @@ def quarantine_crm_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_ops.quarantine_crm_rows(_crm(spark, folder))
 
 
-def export_leads_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the standard KPI view as a dated CSV export under the work folder and read it back."""
+def export_leads_csv(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Write the standard KPI view as a dated CSV export under ``out_folder`` and read it back."""
     view = report_ops.apply_filter(_leads(spark, folder), KPI_VIEW)
-    path = export_io.export_csv(view, fresh_path(spark, "exports"), "leads", export_io.today(), LEAD_COLUMNS)
+    path = export_io.export_csv(view, out_folder, "leads", export_io.today(), LEAD_COLUMNS)
     return export_io.read_export(spark, path)
 
 
-def export_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
+def export_enriched_csv(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Write the enriched KPI view (20 columns) as a dated CSV export under ``out_folder`` and read it back."""
     view = report_ops.apply_filter(_enriched(spark, folder), KPI_VIEW)
-    path = export_io.export_csv(view, fresh_path(spark, "exports"), "enriched_leads", export_io.today(),
-                                ENRICHED_COLUMNS)
+    path = export_io.export_csv(view, out_folder, "enriched_leads", export_io.today(), ENRICHED_COLUMNS)
     return export_io.read_export(spark, path)
 
 
@@ -504,7 +503,10 @@ def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the lead batch under a unique path, keep a checkpointed copy, and remove the staging."""
+    """Stage the lead batch under a unique path, keep a checkpointed copy, and remove the staging.
+
+    Needs the session's checkpoint folder (``spark.checkpoint.dir``).
+    """
     with Staging(spark, "stage") as staging:
         staged = staging.write(merge_ops.conform(_leads(spark, folder), LEAD_SCHEMA), "batch", LEAD_SCHEMA)
         kept = staged.checkpoint(eager=True)
