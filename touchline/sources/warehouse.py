@@ -102,8 +102,20 @@ class LeadTable:
         (rows.select(*self.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*self.partition_by).parquet(self.path))
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows``."""
+    def replace_all(self, rows: DataFrame, staged: bool = False) -> None:
+        """Replace the whole table with ``rows``.
+
+        Unless ``staged`` says the rows already come from a staging copy, they
+        are staged first: a frame derived from this very table would otherwise
+        lose its input when the overwrite clears the folder.
+        """
+        if staged:
+            self._write_all(rows)
+            return
+        with Staging(self.spark, "replace") as staging:
+            self._write_all(staging.write(rows.select(*self.columns), "rows", self.schema))
+
+    def _write_all(self, rows: DataFrame) -> None:
         (rows.select(*self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(*self.partition_by).parquet(self.path))
 
