@@ -59,16 +59,16 @@ def shape_touches(tracked: DataFrame) -> DataFrame:
 
 
 def campaign_id_rows(decoded: DataFrame) -> DataFrame:
-    """Decoded campaign-ID rows stacked by role: ``role, campaign_name, campaign_id`` plus order."""
-    parts = [
-        decoded.select(F.lit(role).alias("role"), F.col(name).alias("campaign_name"),
-                       F.col(cid).alias("campaign_id"), "fetch_id", "page_no", "position")
+    """Decoded campaign-ID rows stacked by role: ``role, campaign_name, campaign_id`` plus order.
+
+    One ``explode`` of a two-element array, so the pages are read once for both roles.
+    """
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(role).alias("role"), F.col(name).alias("campaign_name"), F.col(cid).alias("campaign_id"))
         for role, (name, cid) in CAMPAIGN_ROLES.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])).alias("_r")
+    return decoded.select("fetch_id", "page_no", "position", stacked).select(
+        "_r.role", "_r.campaign_name", "_r.campaign_id", "fetch_id", "page_no", "position")
 
 
 def first_campaign_id(decoded: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def placeholder_names(spark: SparkSession, listed: DataFrame | None) -> DataFram
         F.explode(F.array(*[F.lit(n) for n in GENERIC_PLACEHOLDERS])).alias("campaign_name"))
     if listed is None:
         return generic
-    return generic.unionByName(listed.select(F.col("campaign_name").cast("string"))).distinct()
+    return generic.unionByName(listed.select(F.col("campaign_name").cast("string")))
 
 
 def load_inputs(spark: SparkSession, folder: str) -> LeadInputs:

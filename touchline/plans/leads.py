@@ -20,12 +20,12 @@ from touchline.operators.crm import join_crm_status
 from touchline.operators.enrich import attach_attribute
 from touchline.operators.reports import LeadFilter, apply_filter, lead_kpis
 from touchline.operators.touches import (
+    campaign_id_rows,
     drop_unidentified,
     filter_report_range,
     filter_tracked,
     first_campaign_id,
     first_touch,
-    join_campaign_ids,
     shape_touches,
 )
 from touchline.plans.inputs import LeadInputs
@@ -40,6 +40,52 @@ def campaign_lookup(pages: DataFrame) -> DataFrame:
     return first_campaign_id(decode_campaign_pages(pages))
 
 
+def campaign_names(pages: DataFrame, placeholders: DataFrame | None = None) -> DataFrame:
+    """One row per raw campaign name with ``ids``: its first first-user ID, first session ID, placeholder flag.
+
+    A single aggregate over the stacked ID rows and the placeholder list, so
+    both ID lookups and both placeholder checks of a touch come from one
+    table that is built once and joined twice.
+    """
+    rows = campaign_id_rows(decode_campaign_pages(pages)).withColumn("_placeholder", F.lit(False))
+    if placeholders is not None:
+        listed = placeholders.select(
+            F.lit(None).cast("string").alias("role"), F.col("campaign_name"),
+            F.lit(None).cast("string").alias("campaign_id"), F.lit(None).cast("bigint").alias("fetch_id"),
+            F.lit(None).cast("int").alias("page_no"), F.lit(None).cast("int").alias("position"),
+            F.lit(True).alias("_placeholder"))
+        rows = rows.unionByName(listed)
+
+    def first(role: str):
+        return F.min(F.when(F.col("role") == role, F.struct("fetch_id", "page_no", "position", "campaign_id")))
+
+    ids = F.struct(first("first_user").getField("campaign_id").alias("first_user_id"),
+                   first("session").getField("campaign_id").alias("session_id"),
+                   F.max("_placeholder").alias("is_placeholder"))
+    return rows.groupBy("campaign_name").agg(ids.alias("ids"))
+
+
+def attach_campaigns(touches: DataFrame, pages: DataFrame, placeholders: DataFrame | None,
+                     blank: bool) -> DataFrame:
+    """Look up both campaign IDs by raw name (a miss gives ''), then blank placeholder names if asked.
+
+    Both lookups are built by the same plan, so Spark runs the pages scan and
+    its shuffle once and reuses them. The lookup has one row per distinct
+    campaign name; adaptive execution broadcasts it only after measuring it.
+    """
+    out = touches
+    for role, column in (("first_user", "First_User_Campaign"), ("session", "Session_Campaign")):
+        look = campaign_names(pages, placeholders).select(F.col("campaign_name").alias("_name"),
+                                                          F.col("ids").alias("_ids"))
+        out = out.join(look, out[column] == look["_name"], "left").withColumn(
+            f"{column}_ID", F.coalesce(F.col(f"_ids.{role}_id"), F.lit("")))
+        if blank:
+            out = out.withColumn(column, F.when(F.col("_ids.is_placeholder"), F.lit(NO_CAMPAIGN))
+                                 .otherwise(F.col(column)))
+        out = out.drop("_name", "_ids")
+    return out
+
+
 def ingest_traffic_report(traffic: DataFrame, pages: DataFrame) -> DataFrame:
     """Typed touch records with campaign IDs: one row per tracked report position.
 
@@ -47,7 +93,7 @@ def ingest_traffic_report(traffic: DataFrame, pages: DataFrame) -> DataFrame:
     map-side combine. A report date that is not a valid ``yyyyMMdd`` fails the job.
     """
     touches = shape_touches(filter_tracked(traffic)).distinct()
-    return join_campaign_ids(touches, campaign_lookup(pages)).select(*TOUCH_COLUMNS)
+    return attach_campaigns(touches, pages, None, blank=False).select(*TOUCH_COLUMNS)
 
 
 def blank_placeholders(df: DataFrame, placeholders: DataFrame,
@@ -97,8 +143,8 @@ def build_leads(inputs: LeadInputs) -> DataFrame:
     Empty input gives an empty table with all 18 columns.
     """
     firsts = first_touch(identified_touches(inputs.traffic))
-    with_ids = join_campaign_ids(firsts, campaign_lookup(inputs.pages))
-    credited = credit_source(blank_placeholders(with_ids, inputs.placeholders))
+    named = attach_campaigns(firsts, inputs.pages, inputs.placeholders, blank=True)
+    credited = credit_source(named)
     labelled = join_crm_status(credited, inputs.crm)
     return add_month_year(labelled).select(*LEAD_COLUMNS)
 
