@@ -366,3 +366,23 @@ WHERE Mobile IS NOT NULL AND Month IS NOT NULL AND Year IS NOT NULL
 GROUP BY Mobile, Month, Year HAVING count(*) > 1
 UNION ALL
 SELECT 'null_date', Mobile, Month, Year, NULL, NULL FROM leads WHERE Date IS NULL""")
+
+CAMPAIGN_ID_CONFLICTS_SQL = with_leads("""
+SELECT p.role, p.campaign_name, p.campaign_id, p.first_fetch_id, p.last_fetch_id, p.row_count, n.id_count
+FROM (SELECT role, campaign_name, campaign_id, min(fetch_id) AS first_fetch_id, max(fetch_id) AS last_fetch_id,
+             CAST(count(*) AS BIGINT) AS row_count
+      FROM (SELECT 'first_user' AS role, first_user_campaign AS campaign_name, first_user_campaign_id AS campaign_id,
+                   fetch_id FROM (SELECT DISTINCT * FROM page_rows) d
+            UNION ALL
+            SELECT 'session', session_campaign, session_campaign_id, fetch_id
+            FROM (SELECT DISTINCT * FROM page_rows) d) s
+      GROUP BY role, campaign_name, campaign_id) p
+JOIN (SELECT role, campaign_name, CAST(count(*) AS BIGINT) AS id_count
+      FROM (SELECT DISTINCT * FROM (
+              SELECT 'first_user' AS role, first_user_campaign AS campaign_name, first_user_campaign_id AS campaign_id
+              FROM page_rows
+              UNION ALL SELECT 'session', session_campaign, session_campaign_id FROM page_rows) u) s
+      GROUP BY role, campaign_name HAVING count(*) > 1) n
+  ON n.role = p.role AND n.campaign_name IS NOT DISTINCT FROM p.campaign_name""")
+LEAD_KPIS_BY_OS_AND_BUCKET_SQL = with_leads(_kpis(
+    "(SELECT *, CAST((Month - 1) // 2 + 1 AS INT) AS bucket FROM leads) v", "Operating_System, Year, bucket"))

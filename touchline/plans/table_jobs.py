@@ -30,6 +30,7 @@ from touchline.operators import quarantine as quarantine_ops
 from touchline.operators.rollup import rollup_sessions as rollup
 from touchline.operators.touches import (
     CAMPAIGN_ROLES,
+    campaign_id_rows,
     drop_unidentified as attach_mobile,
     filter_report_range as keep_range,
     filter_tracked as keep_tracked,
@@ -51,6 +52,7 @@ from touchline.schema import (
 )
 from touchline.sources import export as export_io
 from touchline.sources.traffic import (
+    decode_campaign_pages,
     dedupe_landed_rows as collapse_copies,
     read_campaign_pages,
     read_traffic_rows,
@@ -511,3 +513,34 @@ def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
         staged = staging.write(merge_ops.conform(_leads(spark, folder), LEAD_SCHEMA), "batch", LEAD_SCHEMA)
         kept = staged.checkpoint(eager=True)
     return kept
+
+
+# ---- audits and extra splits -----------------------------------------------------------------------
+
+def campaign_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign names that carry more than one ID, one row per role, name and ID.
+
+    Audits the first-seen rule: ``first_fetch_id``/``last_fetch_id`` show when
+    each ID was reported, ``row_count`` how often, ``id_count`` how many IDs
+    the name has. Two aggregates and a semi-join; no name's rows are gathered.
+    """
+    rows = campaign_id_rows(decode_campaign_pages(decode_distinct_pages_input(spark, folder)))
+    per_id = rows.groupBy("role", "campaign_name", "campaign_id").agg(
+        F.min("fetch_id").alias("first_fetch_id"), F.max("fetch_id").alias("last_fetch_id"),
+        F.count(F.lit(1)).alias("row_count"))
+    per_name = (per_id.groupBy("role", "campaign_name").agg(F.count(F.lit(1)).alias("id_count"))
+                      .where(F.col("id_count") > 1))
+    return per_id.join(per_name, ["role", "campaign_name"]).select(
+        "role", "campaign_name", "campaign_id", "first_fetch_id", "last_fetch_id", "row_count", "id_count")
+
+
+def decode_distinct_pages_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign-ID pages with pages landed twice counted once."""
+    return _pages(spark, folder).dropDuplicates(["fetch_id", "page_no"])
+
+
+def lead_kpis_by_os_and_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The four KPIs per grouped operating system and two-month bucket of the unfiltered lead table."""
+    leads = _leads(spark, folder)
+    return report_ops.lead_kpis(leads, [F.col("Operating_System"), F.col("Year"),
+                                        period_of_month("Month").alias("bucket")])
