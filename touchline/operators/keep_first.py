@@ -24,10 +24,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     Returns ``keys`` followed by ``payload`` (default: every other column).
     """
     keep = [c for c in (payload if payload is not None else df.columns) if c not in keys]
-    ranked = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in keep]).alias("_row"),
-    )
+    row = F.expr("struct(" + ", ".join(f"`{c}`" for c in keep) + ")").alias("_row")
+    ranked = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], row)
     pick = F.max if largest else F.min
     return (df.groupBy(*keys).agg(pick(ranked).alias("_best"))
-              .select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in keep]))
+              .selectExpr(*[f"`{k}`" for k in keys], "_best._row.*"))

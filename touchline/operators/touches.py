@@ -63,11 +63,9 @@ def campaign_id_rows(decoded: DataFrame) -> DataFrame:
 
     One ``explode`` of a two-element array, so the pages are read once for both roles.
     """
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(role).alias("role"), F.col(name).alias("campaign_name"), F.col(cid).alias("campaign_id"))
-        for role, (name, cid) in CAMPAIGN_ROLES.items()
-    ])).alias("_r")
-    return decoded.select("fetch_id", "page_no", "position", stacked).select(
+    pairs = ", ".join(f"named_struct('role', '{role}', 'campaign_name', {name}, 'campaign_id', {cid})"
+                      for role, (name, cid) in CAMPAIGN_ROLES.items())
+    return decoded.selectExpr("fetch_id", "page_no", "position", f"explode(array({pairs})) AS _r").selectExpr(
         "_r.role", "_r.campaign_name", "_r.campaign_id", "fetch_id", "page_no", "position")
 
 

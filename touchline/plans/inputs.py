@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,16 +18,40 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-@dataclass
 class LeadInputs:
-    """Landed reports and uploads of one run, as DataFrames."""
+    """Landed reports and uploads of one run, as DataFrames.
+
+    Tables are given directly or as zero-argument loaders; a loader runs on
+    first use, so a job that never reads a side file pays nothing for it.
+    """
+
+    TABLES = ("traffic", "pages", "crm", "placeholders", "customer_types", "package_bookings")
+
+    def __init__(self, traffic=None, pages=None, crm=None, placeholders=None, customer_types=None,
+                 package_bookings=None, loaders: dict | None = None):
+        self._frames = {"traffic": traffic, "pages": pages, "crm": crm, "placeholders": placeholders,
+                        "customer_types": customer_types, "package_bookings": package_bookings}
+        self._loaders = dict(loaders or {})
+
+    def _get(self, name: str) -> DataFrame | None:
+        if self._frames.get(name) is None and name in self._loaders:
+            self._frames[name] = self._loaders.pop(name)()
+        return self._frames.get(name)
+
+    def replace(self, **frames) -> "LeadInputs":
+        """A copy with some tables swapped; the others keep their frames or loaders."""
+        out = LeadInputs(loaders=dict(self._loaders))
+        out._frames = {**self._frames, **frames}
+        for name in frames:
+            out._loaders.pop(name, None)
+        return out
 
-    traffic: DataFrame
-    pages: DataFrame
-    crm: DataFrame
-    placeholders: DataFrame
-    customer_types: DataFrame | None = None
-    package_bookings: DataFrame | None = None
+    traffic = property(lambda self: self._get("traffic"))
+    pages = property(lambda self: self._get("pages"))
+    crm = property(lambda self: self._get("crm"))
+    placeholders = property(lambda self: self._get("placeholders"))
+    customer_types = property(lambda self: self._get("customer_types"))
+    package_bookings = property(lambda self: self._get("package_bookings"))
 
 
 def placeholder_names(spark: SparkSession, listed: DataFrame | None) -> DataFrame:
@@ -43,15 +65,17 @@ def placeholder_names(spark: SparkSession, listed: DataFrame | None) -> DataFram
 
 def load_inputs(spark: SparkSession, folder: str) -> LeadInputs:
     """Read a folder holding ``traffic_rows``, ``campaign_id_pages``, ``crm_opportunities``,
-    ``placeholder_campaigns``, ``customer_types`` and ``package_bookings`` Parquet tables."""
-    return LeadInputs(
-        traffic=read_traffic_rows(spark, table_path(folder, "traffic_rows")),
-        pages=read_campaign_pages(spark, table_path(folder, "campaign_id_pages")),
-        crm=crm_rows(spark.read.parquet(table_path(folder, "crm_opportunities"))),
-        placeholders=placeholder_names(spark, spark.read.parquet(table_path(folder, "placeholder_campaigns"))),
-        customer_types=side_rows(spark.read.parquet(table_path(folder, "customer_types")), CUSTOMER_TYPE_FILE),
-        package_bookings=side_rows(spark.read.parquet(table_path(folder, "package_bookings")), PACKAGE_FILE),
-    )
+    ``placeholder_campaigns``, ``customer_types`` and ``package_bookings`` Parquet tables (on first use)."""
+    def raw(name: str) -> DataFrame:
+        return spark.read.parquet(table_path(folder, name))
+    return LeadInputs(loaders={
+        "traffic": lambda: read_traffic_rows(spark, table_path(folder, "traffic_rows")),
+        "pages": lambda: read_campaign_pages(spark, table_path(folder, "campaign_id_pages")),
+        "crm": lambda: crm_rows(raw("crm_opportunities")),
+        "placeholders": lambda: placeholder_names(spark, raw("placeholder_campaigns")),
+        "customer_types": lambda: side_rows(raw("customer_types"), CUSTOMER_TYPE_FILE),
+        "package_bookings": lambda: side_rows(raw("package_bookings"), PACKAGE_FILE),
+    })
 
 
 def read_stored(spark: SparkSession, folder: str, name: str, enriched: bool = False) -> DataFrame:

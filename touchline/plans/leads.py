@@ -49,19 +49,17 @@ def campaign_names(pages: DataFrame, placeholders: DataFrame | None = None) -> D
     """
     rows = campaign_id_rows(decode_campaign_pages(pages)).withColumn("_placeholder", F.lit(False))
     if placeholders is not None:
-        listed = placeholders.select(
-            F.lit(None).cast("string").alias("role"), F.col("campaign_name"),
-            F.lit(None).cast("string").alias("campaign_id"), F.lit(None).cast("bigint").alias("fetch_id"),
-            F.lit(None).cast("int").alias("page_no"), F.lit(None).cast("int").alias("position"),
-            F.lit(True).alias("_placeholder"))
+        listed = placeholders.selectExpr(
+            "CAST(NULL AS STRING) AS role", "campaign_name", "CAST(NULL AS STRING) AS campaign_id",
+            "CAST(NULL AS BIGINT) AS fetch_id", "CAST(NULL AS INT) AS page_no", "CAST(NULL AS INT) AS position",
+            "true AS _placeholder")
         rows = rows.unionByName(listed)
 
-    def first(role: str):
-        return F.min(F.when(F.col("role") == role, F.struct("fetch_id", "page_no", "position", "campaign_id")))
+    def first(role: str) -> str:
+        return f"min(CASE WHEN role = '{role}' THEN struct(fetch_id, page_no, position, campaign_id) END).campaign_id"
 
-    ids = F.struct(first("first_user").getField("campaign_id").alias("first_user_id"),
-                   first("session").getField("campaign_id").alias("session_id"),
-                   F.max("_placeholder").alias("is_placeholder"))
+    ids = F.expr(f"named_struct('first_user_id', {first('first_user')}, 'session_id', {first('session')}, "
+                 "'is_placeholder', max(_placeholder))")
     return rows.groupBy("campaign_name").agg(ids.alias("ids"))
 
 
@@ -156,11 +154,7 @@ def build_leads_for_range(inputs: LeadInputs, start: dt.date | str, end: dt.date
     chosen; CRM and side files are used in full.
     """
     lo, hi = expand_range(start, end)
-    ranged = LeadInputs(
-        traffic=filter_report_range(inputs.traffic, lo, hi), pages=inputs.pages, crm=inputs.crm,
-        placeholders=inputs.placeholders, customer_types=inputs.customer_types,
-        package_bookings=inputs.package_bookings)
-    return build_leads(ranged)
+    return build_leads(inputs.replace(traffic=filter_report_range(inputs.traffic, lo, hi)))
 
 
 def enrich_leads(leads: DataFrame, customer_types: DataFrame | None,

@@ -58,14 +58,13 @@ def decode_campaign_pages(pages: DataFrame) -> DataFrame:
     first-seen lookups need not, since copies tie exactly.
     """
     exploded = pages.select("fetch_id", "page_no", F.posexplode("rows").alias("position", "r"))
-    dims = F.col("r.dimension_values")
-    return exploded.select(
-        "fetch_id", "page_no", F.col("position").cast("int").alias("position"),
-        dims.getItem(0).getField("value").alias("first_user_campaign"),
-        dims.getItem(1).getField("value").alias("first_user_campaign_id"),
-        dims.getItem(2).getField("value").alias("session_campaign"),
-        dims.getItem(3).getField("value").alias("session_campaign_id"),
-        F.col("r.metric_values").getItem(0).getField("value").cast("bigint").alias("sessions"),
+    return exploded.selectExpr(
+        "fetch_id", "page_no", "CAST(position AS INT) AS position",
+        "r.dimension_values[0].value AS first_user_campaign",
+        "r.dimension_values[1].value AS first_user_campaign_id",
+        "r.dimension_values[2].value AS session_campaign",
+        "r.dimension_values[3].value AS session_campaign_id",
+        "CAST(r.metric_values[0].value AS BIGINT) AS sessions",
     )
 
 

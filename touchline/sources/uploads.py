@@ -153,17 +153,16 @@ def crm_rows(df: DataFrame) -> DataFrame:
     Accepts either the field names or the export headers; fails naming any
     required field that is absent.
     """
-    renamed = df
-    for header, field in CRM_EXPORT_HEADERS.items():
-        if header in df.columns and field not in df.columns and header != field:
-            renamed = renamed.withColumnRenamed(header, field)
-    require_columns(renamed, "crm", list(CRM_FIELDS))
-    lookup = {canonical_header(c): c for c in renamed.columns}
-    extra = [F.col("line_no").cast("bigint").alias("line_no")] if "line_no" in renamed.columns else []
-    return renamed.select(
-        *extra,
-        *[F.col(lookup[canonical_header(src)]).cast("string").alias(dst) for src, dst in CRM_FIELDS.items()],
-    )
+    columns = df.columns
+    renames = {h: f for h, f in CRM_EXPORT_HEADERS.items() if h in columns and f not in columns and h != f}
+    named = [renames.get(c, c) for c in columns]
+    missing = missing_columns(named, list(CRM_FIELDS))
+    if missing:
+        raise MissingColumnsError("crm", missing)
+    lookup = {canonical_header(n): c for c, n in zip(columns, named)}
+    picks = ["CAST(line_no AS BIGINT) AS line_no"] if "line_no" in columns else []
+    picks += [f"CAST(`{lookup[canonical_header(src)]}` AS STRING) AS {dst}" for src, dst in CRM_FIELDS.items()]
+    return df.selectExpr(*picks)
 
 
 def read_csv_upload(spark: SparkSession, path: str, encoding: str = "UTF-8",
