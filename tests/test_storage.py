@@ -155,3 +155,44 @@ def test_export_round_trip(spark, scratch):
     first_part = sorted(f for f in os.listdir(path) if f.endswith(".csv"))[0]
     with open(os.path.join(path, first_part), encoding="utf-8") as fh:
         assert fh.readline().strip() == ",".join(LEAD_COLUMNS)
+
+
+def test_report_pages_json_decode_by_position(spark, scratch):
+    import json
+    from touchline.sources.traffic import read_report_pages, scan_traffic_report
+    from touchline.plans.leads import ingest_traffic_report
+    # A made-up landed page: two report rows, values by position as the reporting API returns them.
+    page = {"fetch_id": 7, "page_no": 0, "fetched_at": "2024-03-01T02:00:00",
+            "rows": [{"dimensionValues": [{"value": v} for v in
+                                          ["lead_9000000001_web", "20240229", "(direct)", "google", "cpc",
+                                           "Brand_Search", "(not set)", "kw_1", "iOS"]],
+                      "metricValues": [{"value": "3"}, {"value": "1"}]},
+                     {"dimensionValues": [{"value": v} for v in
+                                          ["(not set)", "20240301", "x", "bing", "organic", "y", "(not set)",
+                                           "kw_2", "ios"]],
+                      "metricValues": [{"value": "1"}, {"value": "0"}]}]}
+    path = os.path.join(scratch, "pages.json")
+    with open(path, "w") as fh:
+        fh.write(json.dumps(page) + "\n")
+    rows = scan_traffic_report(read_report_pages(spark, path)).orderBy("row_pos").collect()
+    assert [(r.row_pos, r.pnm_parameter, r.report_date, r.operating_system, r.sessions, r.engaged_sessions)
+            for r in rows] == [(0, "lead_9000000001_web", "20240229", "iOS", 3, 1),
+                               (1, "(not set)", "20240301", "ios", 1, 0)]
+    touches = ingest_traffic_report(read_report_pages(spark, path), spark.createDataFrame(
+        [], "fetch_id long, page_no int, fetched_at timestamp, range_start string, range_end string, "
+            "rows array<struct<dimension_values: array<struct<value: string>>, "
+            "metric_values: array<struct<value: string>>>>")).collect()
+    assert len(touches) == 1 and touches[0].Source_Medium == "google / cpc"
+
+
+def test_scan_fails_on_invalid_report_date(spark):
+    import datetime as _dt
+    from touchline.schema import TRAFFIC_SCHEMA
+    from touchline.sources.traffic import scan_traffic_report
+    # Made-up rows; the second carries an impossible date on purpose.
+    rows = [(1, 0, i, _dt.datetime(2024, 3, 1), "p", d, "c", "s", "m", "c", "g", "k", "iOS", 1, 0)
+            for i, d in enumerate(["20240229", "20230229"])]
+    df = spark.createDataFrame(rows, TRAFFIC_SCHEMA)
+    with pytest.raises(Exception):
+        scan_traffic_report(df).collect()
+    assert scan_traffic_report(df.where("row_pos = 0")).count() == 1

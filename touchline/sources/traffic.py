@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.dates import parse_report_date
 from touchline.schema import CAMPAIGN_PAGE_SCHEMA, POSITION_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
@@ -76,3 +77,39 @@ def scan_campaign_ids(pages: DataFrame) -> DataFrame:
 def report_position_key() -> list[str]:
     """Columns that identify one landed report row."""
     return list(POSITION_COLUMNS)
+
+
+# Dimension and metric positions of a landed traffic-report page row, in report order.
+REPORT_DIMENSIONS: tuple[str, ...] = (
+    "pnm_parameter", "report_date", "first_user_campaign", "session_source", "session_medium",
+    "session_campaign", "gtes_mobile", "ad_content", "operating_system",
+)
+REPORT_METRICS: tuple[str, ...] = ("sessions", "engaged_sessions")
+
+_API_VALUES = T.ArrayType(T.StructType([T.StructField("value", T.StringType())]))
+
+# A landed page of the traffic report as the reporting API returns it, with the run's fetch and page number.
+REPORT_PAGE_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("rows", T.ArrayType(T.StructType([
+        T.StructField("dimensionValues", _API_VALUES),
+        T.StructField("metricValues", _API_VALUES),
+    ]))),
+])
+
+
+def read_report_pages(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """Landed traffic-report pages (one JSON object per page) flattened to traffic rows.
+
+    Values are decoded by position; ``row_pos`` is the row's index in its page,
+    so ``fetch_id, page_no, row_pos`` identifies it. Metrics arrive as text and
+    are read as integers.
+    """
+    pages = spark.read.format(fmt).schema(REPORT_PAGE_SCHEMA).load(path)
+    rows = pages.select("fetch_id", "page_no", "fetched_at", F.posexplode("rows").alias("row_pos", "r"))
+    dims = [f"r.dimensionValues[{i}].value AS {name}" for i, name in enumerate(REPORT_DIMENSIONS)]
+    metrics = [f"CAST(r.metricValues[{i}].value AS BIGINT) AS {name}" for i, name in enumerate(REPORT_METRICS)]
+    return rows.selectExpr("fetch_id", "page_no", "CAST(row_pos AS INT) AS row_pos", "fetched_at",
+                           *dims, *metrics).select(*TRAFFIC_COLUMNS)
