@@ -63,3 +63,38 @@ def test_upsert_reads_only_touched_partitions(spark, scratch):
     text = full_plan(touched)
     assert "PartitionFilters: [" in text and "Year" in text.split("PartitionFilters: [")[1].split("]")[0]
     assert [r.Mobile for r in touched.collect()] == ["9000000002"]
+
+
+def test_campaign_lookup_broadcast_follows_its_counted_size(spark, small):
+    from touchline.plans import leads as lead_plans
+    inputs = load_inputs(spark, small)
+    names = lead_plans.campaign_names(inputs.pages, inputs.placeholders)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        small_lookup = lead_plans.sized_lookup(names)
+        touches = spark.createDataFrame([("(direct)",)], "First_User_Campaign string")
+        joined = touches.join(small_lookup, touches.First_User_Campaign == small_lookup.campaign_name, "left")
+        assert "BroadcastHashJoin" in plan_text(joined)
+        capped = lead_plans.sized_lookup(names, max_rows=0)
+        fallback = touches.join(capped, touches.First_User_Campaign == capped.campaign_name, "left")
+        assert "BroadcastHashJoin" not in plan_text(fallback)
+        assert fallback.count() == joined.count() == 1
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+        names.unpersist()
+
+
+def test_enriched_build_equals_build_then_enrich(spark, small):
+    from touchline.plans import leads as lead_plans
+    inputs = load_inputs(spark, small)
+    one = lead_plans.build_enriched_leads(inputs)
+    two = lead_plans.enrich_leads(lead_plans.build_leads(inputs), inputs.customer_types, inputs.package_bookings)
+    assert one.columns == two.columns
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0

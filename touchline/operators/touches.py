@@ -109,12 +109,14 @@ def with_bucket(df: DataFrame, date_column: str = "Date",
     return df.withColumn(year, F.year(date_column)).withColumn(period, bimonth_period(date_column))
 
 
-def first_touch(identified: DataFrame) -> DataFrame:
+def first_touch(identified: DataFrame, keep_bucket: bool = False) -> DataFrame:
     """Each mobile's earliest touch per bucket, whole row, ties to the smallest position.
 
     Later touches are discarded, metrics included: ``Sessions`` is the kept
     row's value, never a sum. Re-landed copies tie exactly, so they need no
-    separate de-duplication here.
+    separate de-duplication here. With ``keep_bucket`` the grouping columns
+    ``_bucket_year`` and ``_bucket`` stay, so a later join on mobile and bucket
+    can use the partitioning this aggregate already produced.
     """
     columns = identified.columns
     best = keep_first(
@@ -122,7 +124,7 @@ def first_touch(identified: DataFrame) -> DataFrame:
         [F.col("Date"), *[F.col(c) for c in POSITION_COLUMNS]],
         payload=[c for c in columns if c != "Mobile"],
     )
-    return best.select(*columns)
+    return best.select(*columns, *(["_bucket_year", "_bucket"] if keep_bucket else []))
 
 
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from touchline.functions.dates import expand_range
 from touchline.functions.labels import NO_CAMPAIGN, attribute_source
@@ -29,7 +30,7 @@ from touchline.operators.touches import (
     shape_touches,
 )
 from touchline.plans.inputs import LeadInputs
-from touchline.schema import LEAD_COLUMNS, TOUCH_COLUMNS
+from touchline.schema import ATTRIBUTE_COLUMNS, LEAD_COLUMNS, TOUCH_COLUMNS
 from touchline.sources.traffic import decode_campaign_pages
 
 CAMPAIGN_COLUMNS: tuple[str, ...] = ("First_User_Campaign", "Session_Campaign")
@@ -63,18 +64,31 @@ def campaign_names(pages: DataFrame, placeholders: DataFrame | None = None) -> D
     return rows.groupBy("campaign_name").agg(ids.alias("ids"))
 
 
+# Most campaign names broadcast to every task; a business runs far fewer campaigns than this.
+MAX_BROADCAST_NAMES = 500_000
+
+
+def sized_lookup(names: DataFrame, max_rows: int = MAX_BROADCAST_NAMES) -> DataFrame:
+    """The lookup computed once and kept, broadcast only when its counted rows are within ``max_rows``.
+
+    Counting materialises the kept copy, so both campaign joins read it
+    without recomputing the pages; beyond the bound the planner joins by
+    hash with skew splitting instead. Release it with ``unpersist`` when done.
+    """
+    kept = names.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
 def attach_campaigns(touches: DataFrame, pages: DataFrame, placeholders: DataFrame | None,
                      blank: bool) -> DataFrame:
     """Look up both campaign IDs by raw name (a miss gives ''), then blank placeholder names if asked.
 
-    Both lookups are built by the same plan, so Spark runs the pages scan and
-    its shuffle once and reuses them. The lookup has one row per distinct
-    campaign name; adaptive execution broadcasts it only after measuring it.
+    One lookup of distinct campaign names serves both roles; see :func:`sized_lookup`.
     """
+    lookup = sized_lookup(campaign_names(pages, placeholders))
     out = touches
     for role, column in (("first_user", "First_User_Campaign"), ("session", "Session_Campaign")):
-        look = campaign_names(pages, placeholders).select(F.col("campaign_name").alias("_name"),
-                                                          F.col("ids").alias("_ids"))
+        look = lookup.select(F.col("campaign_name").alias("_name"), F.col("ids").alias("_ids"))
         out = out.join(look, out[column] == look["_name"], "left").withColumn(
             f"{column}_ID", F.coalesce(F.col(f"_ids.{role}_id"), F.lit("")))
         if blank:
@@ -147,14 +161,38 @@ def build_leads(inputs: LeadInputs) -> DataFrame:
     return add_month_year(labelled).select(*LEAD_COLUMNS)
 
 
+def build_enriched_leads(inputs: LeadInputs) -> DataFrame:
+    """``build_leads`` followed by ``enrich_leads``, planned so the lead rows move less.
+
+    The side files are joined on the first-touch aggregate's own grouping
+    columns (mobile, year, bucket), which the lead rows are already
+    partitioned by, before the CRM join re-partitions them by mobile. The
+    result equals ``enrich_leads(build_leads(inputs), ...)``.
+    """
+    firsts = first_touch(identified_touches(inputs.traffic), keep_bucket=True)
+    named = attach_campaigns(firsts, inputs.pages, inputs.placeholders, blank=True)
+    out = credit_source(named)
+    for side, column in ((inputs.customer_types, "CUSTOMER_TYPE"), (inputs.package_bookings, "PACKAGE_NAME")):
+        if side is not None:
+            out = attach_attribute(out, side, column, year="_bucket_year", bucket="_bucket")
+    labelled = add_month_year(join_crm_status(out, inputs.crm))
+    extra = [c for c in ATTRIBUTE_COLUMNS if c in labelled.columns]
+    return labelled.select(*LEAD_COLUMNS, *extra)
+
+
 def build_leads_for_range(inputs: LeadInputs, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Leads built only from touches inside ``[start, end]`` widened to whole buckets.
 
     Widening first keeps first-touch selection independent of the range
     chosen; CRM and side files are used in full.
     """
+    return build_leads(ranged_inputs(inputs, start, end))
+
+
+def ranged_inputs(inputs: LeadInputs, start: dt.date | str, end: dt.date | str) -> LeadInputs:
+    """The same inputs with traffic cut to ``[start, end]`` widened to whole buckets (start after end fails)."""
     lo, hi = expand_range(start, end)
-    return build_leads(inputs.replace(traffic=filter_report_range(inputs.traffic, lo, hi)))
+    return inputs.replace(traffic=filter_report_range(inputs.traffic, lo, hi))
 
 
 def enrich_leads(leads: DataFrame, customer_types: DataFrame | None,

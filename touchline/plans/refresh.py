@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.merge import conform
 from touchline.plans.inputs import LeadInputs
-from touchline.plans.leads import build_leads_for_range, enrich_leads
+from touchline.plans.leads import build_enriched_leads, ranged_inputs
 from touchline.plans.publish import PublishResult, publish, publish_enriched
 from touchline.schema import ENRICHED_COLUMNS, LEAD_SCHEMA
 from touchline.sources.warehouse import LeadTable
@@ -37,8 +37,7 @@ def refresh_leads_for_range(spark: SparkSession, inputs: LeadInputs, start: dt.d
     batch is checkpointed to the cluster's checkpoint folder so both upserts
     and the returned frame read the same rows without recomputing them.
     """
-    leads = build_leads_for_range(inputs, start, end)
-    enriched = enrich_leads(leads, inputs.customer_types, inputs.package_bookings).select(*ENRICHED_COLUMNS)
+    enriched = build_enriched_leads(ranged_inputs(inputs, start, end)).select(*ENRICHED_COLUMNS)
     enriched = enriched.checkpoint(eager=True)
     base_report = publish(spark, conform(enriched, LEAD_SCHEMA), base_table)
     enriched_report = publish_enriched(spark, enriched, enriched_table)

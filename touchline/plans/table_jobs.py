@@ -114,9 +114,7 @@ def _leads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = _inputs(spark, folder)
-    return lead_plans.enrich_leads(lead_plans.build_leads(inputs), inputs.customer_types,
-                                   inputs.package_bookings)
+    return lead_plans.build_enriched_leads(_inputs(spark, folder))
 
 
 def _side_union(spark: SparkSession, folder: str) -> DataFrame:
