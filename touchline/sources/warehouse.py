@@ -98,9 +98,13 @@ class LeadTable:
         return stored.where(cond)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Rewrite exactly the partitions present in ``rows``; every other partition is untouched."""
-        (rows.select(*self.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*self.partition_by).parquet(self.path))
+        """Rewrite exactly the partitions present in ``rows``; every other partition is untouched.
+
+        Rows are rebalanced by partition columns first, so a partition is written
+        as a few files rather than one per task; a large partition is still split.
+        """
+        (rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.path))
 
     def replace_all(self, rows: DataFrame, staged: bool = False) -> None:
         """Replace the whole table with ``rows``.
@@ -116,8 +120,8 @@ class LeadTable:
             self._write_all(staging.write(rows.select(*self.columns), "rows", self.schema))
 
     def _write_all(self, rows: DataFrame) -> None:
-        (rows.select(*self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(*self.partition_by).parquet(self.path))
+        (rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(self.path))
 
 
 class Staging:

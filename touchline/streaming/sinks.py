@@ -40,12 +40,14 @@ def replace_keys(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
     """Make ``path`` hold ``updates`` for their keys and keep every other row.
 
     Keys compare null-safely. Only partitions holding an updated key are
-    read and rewritten. ``updates`` must be unique on ``keys``.
+    read and rewritten, each by few tasks (a ``rebalance`` on the partition
+    columns, which adaptive execution still splits when one partition is
+    large). ``updates`` must be unique on ``keys``.
     """
     columns = schema.fieldNames()
     fresh = updates.select(*columns)
     if not path_exists(spark, path):
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (fresh.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by).parquet(path))
         return
     with Staging(spark, "replace-keys") as staging:
@@ -54,7 +56,8 @@ def replace_keys(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
         touched = touched_partitions(stored, staged, partition_by)
         kept = touched.join(staged.select(*keys), _same_key(touched, staged, keys), "left_anti")
         merged = staging.write(kept.unionByName(staged), "merged", schema)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", *partition_by).write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic")
                .partitionBy(*partition_by).parquet(path))
 
 
