@@ -146,31 +146,30 @@ def merge_rows(stored: DataFrame, batch: DataFrame, merge: MergeRule = MergeRule
     keys = list(merge.keys)
     columns = stored.columns
     values = [c for c in columns if c not in keys]
-    b = batch.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in values], F.lit(True).alias("_b_present"))
+    b = batch.selectExpr(*[f"`{k}`" for k in keys], *[f"`{c}` AS `_b_{c}`" for c in values], "true AS _b_present")
     keyed = stored.where(~_has_null_key(keys))
     loose = stored.where(_has_null_key(keys))
     joined = keyed.join(b, keys, "left")
     matched = F.coalesce(F.col("_b_present"), F.lit(False))
     won = matched & batch_wins(F.col("_b_Date"), F.col("Date"), F.col("_b_Status"), F.col("Status"),
                                merge.rule)
-    merged_cols = []
+    flagged = joined.select("*", matched.alias("_matched"), won.alias("_won"))
+    picks = []
     for c in columns:
         if c in keys:
-            merged_cols.append(F.col(c))
+            picks.append(f"`{c}`")
         elif c in merge.fill_once:
-            merged_cols.append(F.when(won, F.coalesce(F.col(c), F.col(f"_b_{c}"))).otherwise(F.col(c)).alias(c))
+            picks.append(f"CASE WHEN _won THEN coalesce(`{c}`, `_b_{c}`) ELSE `{c}` END AS `{c}`")
         else:
-            merged_cols.append(F.when(won, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c))
-    updated = joined.select(
-        *merged_cols, F.lit(False).alias("_inserted"), matched.alias("_matched"), won.alias("_won"),
-        F.when(matched, F.col("Status")).alias("_old_status"),
-        F.when(matched, F.col("_b_Status")).alias("_new_status"))
-    inserted = anti_join_new(batch, stored, keys).select(
-        *columns, F.lit(True).alias("_inserted"), F.lit(False).alias("_matched"), F.lit(False).alias("_won"),
-        F.lit(None).cast("string").alias("_old_status"), F.lit(None).cast("string").alias("_new_status"))
-    passed = loose.select(
-        *columns, F.lit(False).alias("_inserted"), F.lit(False).alias("_matched"), F.lit(False).alias("_won"),
-        F.lit(None).cast("string").alias("_old_status"), F.lit(None).cast("string").alias("_new_status"))
+            picks.append(f"CASE WHEN _won THEN `_b_{c}` ELSE `{c}` END AS `{c}`")
+    updated = flagged.selectExpr(
+        *picks, "false AS _inserted", "_matched", "_won",
+        "CASE WHEN _matched THEN Status END AS _old_status", "CASE WHEN _matched THEN _b_Status END AS _new_status")
+    tail = ["CAST(NULL AS STRING) AS _old_status", "CAST(NULL AS STRING) AS _new_status"]
+    inserted = anti_join_new(batch, stored, keys).selectExpr(
+        *[f"`{c}`" for c in columns], "true AS _inserted", "false AS _matched", "false AS _won", *tail)
+    passed = loose.selectExpr(
+        *[f"`{c}`" for c in columns], "false AS _inserted", "false AS _matched", "false AS _won", *tail)
     return updated.unionByName(inserted).unionByName(passed)
 
 
