@@ -196,3 +196,12 @@ def test_scan_fails_on_invalid_report_date(spark):
     with pytest.raises(Exception):
         scan_traffic_report(df).collect()
     assert scan_traffic_report(df.where("row_pos = 0")).count() == 1
+
+
+def test_storage_schema_of_enriched_table():
+    from pyspark.sql import types as T
+    from touchline.sources.warehouse import storage_schema
+    derived = storage_schema(ENRICHED_SCHEMA)
+    assert derived.fieldNames() == ENRICHED_SCHEMA.fieldNames()
+    assert derived["Date"].dataType == T.DateType() and not derived["Date"].nullable
+    assert derived["Sessions"].dataType == T.LongType() and derived["PACKAGE_NAME"].dataType == T.StringType()

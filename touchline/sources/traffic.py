@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.dates import parse_report_date
-from touchline.schema import CAMPAIGN_PAGE_SCHEMA, POSITION_COLUMNS, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
+from touchline.schema import CAMPAIGN_PAGE_SCHEMA, TRAFFIC_COLUMNS, TRAFFIC_SCHEMA
 
 
 def read_traffic_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -74,11 +74,6 @@ def scan_campaign_ids(pages: DataFrame) -> DataFrame:
     return decode_campaign_pages(pages).distinct()
 
 
-def report_position_key() -> list[str]:
-    """Columns that identify one landed report row."""
-    return list(POSITION_COLUMNS)
-
-
 # Dimension and metric positions of a landed traffic-report page row, in report order.
 REPORT_DIMENSIONS: tuple[str, ...] = (
     "pnm_parameter", "report_date", "first_user_campaign", "session_source", "session_medium",
