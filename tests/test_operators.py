@@ -255,3 +255,24 @@ def test_keep_first_largest(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z")], "k string, o int, v string")
     got = {r.k: r.v for r in keep_first(df, ["k"], [F.col("o")], largest=True).collect()}
     assert got == {"a": "y", "b": "z"}
+
+
+def test_empty_side_file_adds_all_null_column(spark):
+    from touchline.plans.leads import enrich_leads
+    leads = leads_frame(spark, [{"Mobile": "9000000001"}])
+    empty = spark.createDataFrame([], SIDE_DDL)
+    out = enrich_leads(leads, empty, None)
+    assert out.columns[-1] == "CUSTOMER_TYPE" and "PACKAGE_NAME" not in out.columns
+    assert [r.CUSTOMER_TYPE for r in out.collect()] == [None]
+
+
+def test_empty_traffic_gives_empty_lead_table(spark, data_root):
+    import os
+    from touchline.plans.inputs import load_inputs
+    from touchline.plans.leads import build_enriched_leads, build_leads
+    from touchline.schema import ENRICHED_COLUMNS, LEAD_COLUMNS
+    inputs = load_inputs(spark, os.path.join(data_root, "sf0.001"))
+    empty = inputs.replace(traffic=inputs.traffic.limit(0))
+    leads = build_leads(empty)
+    assert leads.columns == LEAD_COLUMNS and leads.count() == 0
+    assert build_enriched_leads(empty).columns == ENRICHED_COLUMNS
