@@ -49,10 +49,10 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("statement", STATEMENTS)
-def test_job_matches_sql(spark, folder, duck, statement):
+def test_job_matches_sql(spark, folder, duck, statement, scratch):
     job = getattr(table_jobs, statement[:-4].lower())
-    assert len(inspect.signature(job).parameters) == 2
-    frame = job(spark, folder)
+    params = len(inspect.signature(job).parameters)
+    frame = job(spark, folder) if params == 2 else job(spark, folder, scratch)
     result = duck.execute(getattr(leads_sql, statement))
     assert [c.lower() for c in frame.columns] == [d[0].lower() for d in result.description]
     assert _bag(frame.collect()) == _bag(result.fetchall())

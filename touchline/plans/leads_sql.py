@@ -386,3 +386,26 @@ JOIN (SELECT role, campaign_name, CAST(count(*) AS BIGINT) AS id_count
   ON n.role = p.role AND n.campaign_name IS NOT DISTINCT FROM p.campaign_name""")
 LEAD_KPIS_BY_OS_AND_BUCKET_SQL = with_leads(_kpis(
     "(SELECT *, CAST((Month - 1) // 2 + 1 AS INT) AS bucket FROM leads) v", "Operating_System, Year, bucket"))
+
+JOIN_CRM_SAME_BUCKET_SQL = with_leads(f"""
+SELECT l.PnM_Parameter, l.Date, l.First_User_Campaign, l.First_User_Campaign_ID, l.Sessions, l.Source_Medium,
+       l.Session_Campaign, l.Session_Campaign_ID, l.Engaged_Sessions, l.Keyword, l.Operating_System, l.Mobile,
+       l.Final_Source, l.Final_Source_Campaign_ID,
+       coalesce(w.Status, 'Not Found') AS Status, coalesce(w.Shifting_Type, 'Not Found') AS Shifting_Type,
+       l.Month, l.Year
+FROM leads l LEFT JOIN crm_best w
+  ON w.Mobile = l.Mobile AND w.bucket_year = l.Year AND w.bucket = (l.Month - 1) // 2 + 1""")
+STAGE_BATCH_SQL = BUILD_LEADS_SQL
+ENSURE_TABLE_SQL = """
+SELECT 'stored_leads' AS table_name, false AS created, CAST(count(*) AS BIGINT) AS row_count FROM stored_leads"""
+
+
+def _as_text(columns: list[str]) -> str:
+    """Columns as an exported CSV reads back: text, with empty strings and nulls both null."""
+    return ", ".join(f"NULLIF(CAST({c} AS VARCHAR), '') AS {c}" for c in columns)
+
+
+_KPI_VIEW = "WHERE Date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' AND Operating_System IN ('Android', 'iOS')"
+EXPORT_LEADS_CSV_SQL = with_leads(f"SELECT {_as_text(LEAD_COLUMNS)} FROM leads {_KPI_VIEW}")
+EXPORT_ENRICHED_CSV_SQL = with_leads(
+    f"SELECT {_as_text(LEAD_COLUMNS + ATTRIBUTE_COLUMNS)} FROM enriched {_KPI_VIEW}")
