@@ -25,8 +25,8 @@ from touchline.llm.tables import cut_lineage, read_table, whole_text
 
 _NAME = r"(?i:password|passwd|secret|token|api_?key)"
 ASSIGNMENT = _NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS_KEY = r"AKIA[A-Z0-9]+"
-HEX_STRING = r"[0-9a-f]+"
+ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
+HEX_STRING = r"[0-9a-f]{16,}"  # a run is matched whole, so short runs need no match of their own
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 LENGTH_CLASSES = (20, 32, 48, 80)   # smallest length of each class
 FALSE_DISCOVERY_RATE = 0.05
@@ -40,10 +40,6 @@ _BASE64 = _LOWER.upper() + _LOWER + _DIGITS + "+/"
 _GRID = 20.0  # steps per power of ten in which p-values are counted
 
 
-def _at_least(spans: Column, length: int) -> Column:
-    return F.filter(spans, lambda s: s["end"] - s["start"] >= length)
-
-
 def _encoded(value: Column) -> Column:
     """The string without padding, in one spelling, and its alphabet; null if it mixes no kinds of characters."""
     bare = F.translate(F.regexp_replace(value, "=+$", ""), "-_", "+/")
@@ -152,8 +148,8 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     scanned = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("_text")).select(
         "doc_id",
         F.filter(assigned, lambda s: F.char_length(F.regexp_extract(s["value"], ASSIGNMENT, 1)) >= 12).alias("_assign"),
-        _at_least(matches(text, ACCESS_KEY, text.contains("AKIA")), 18).alias("_access"),
-        _at_least(matches(text, HEX_STRING, text.rlike("[0-9a-f]{16}")), 16).alias("_hex"),
+        matches(text, ACCESS_KEY, text.contains("AKIA")).alias("_access"),
+        matches(text, HEX_STRING).alias("_hex"),
         # every encoding that can be inferred has digits
         matches(text, CANDIDATE, text.rlike("[0-9]")).alias("_long"))
     known = ("_assign", "_access", "_hex")

@@ -25,7 +25,7 @@ from touchline.operators.numbering import number_rows
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)  # repeating, over the sources in order
 MIX_SHARE = 1.5    # words of the mix per word of the corpus
 MAX_EPOCHS = 2     # times a source may pass through the mix
-ROWS_PER_BIN = 20_000
+ROWS_PER_BIN = 2_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
