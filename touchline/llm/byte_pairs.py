@@ -24,6 +24,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import in_slices
 from touchline.llm.tables import read_table, whole_text
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -185,17 +186,6 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def in_slices(batch: pa.RecordBatch, column: str = "_text", characters: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about so many bytes of text, at least a row each."""
-    sizes = np.cumsum(pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
-    start = 0
-    while start < batch.num_rows:
-        done = sizes[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(sizes, done + characters, side="right")))
-        yield batch.slice(start, end - start)
-        start = end
-
-
 def encode_texts(docs: DataFrame, path: str | None = None, with_ids: bool = False) -> DataFrame:
     """Per document ``doc_id, n_tokens, ids_sha256, decoded_sha256``, and ``token_ids`` if asked for.
 
