@@ -21,18 +21,24 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's shared checkpoint folder and go on from there.
-
-    A lost executor then costs no recomputation, and every later read sees the
-    same rows. Only a local session without such a folder gets one of its own.
-    """
-    context = df.sparkSession.sparkContext
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for checkpoints that all executors reach; only a local session without one gets its own."""
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
             folder = tempfile.mkdtemp(prefix="run-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from there.
+
+    A lost executor then costs no recomputation, and every later read sees the
+    same rows.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint()
