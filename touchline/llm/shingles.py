@@ -37,10 +37,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, A-Z read as a-z, and the place of each text's first word among them."""
+def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z read as a-z, and the place of each text's first word among them.
+
+    ``between`` tells for each byte whether it stands between words; a space must.
+    """
     data, begins = utf8(texts, "", " ")
-    space = _SPACE[data]
+    space = between[data]
     edges = np.flatnonzero(np.diff(space.view(np.int8), prepend=1))   # each text ends in a space, so they alternate
     starts, ends = edges[::2], edges[1::2]
     powers = _powers_up_to(len(data))
