@@ -154,6 +154,10 @@ class BytePairs:
                 split.append([w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.pre_tokens(part))])
             else:
                 split.append(self.pre_tokens(text))
+        return self._looked_up(split)
+
+    def _looked_up(self, split: list[list[str]]) -> list[list[bytes]]:
+        """Ids of pre-tokens, merging those that aren't remembered."""
         if len(self._known) > REMEMBERED:
             self._known = dict(self._special_ids)
         known = self._known
@@ -165,6 +169,13 @@ class BytePairs:
                 del known[word]
         return encoded
 
+    def counts(self, split: list[list[str]]) -> list[list[int]]:
+        """Tokens of each pre-token of each text."""
+        return [[len(ids) // 4 for ids in words] for words in self._looked_up(split)]
+
+    def count(self, words: list[str]) -> list[int]:
+        return self.counts([words])[0]
+
     def decode(self, ids: bytes) -> str:
         """The text of packed ids; bytes that aren't UTF-8 become U+FFFD."""
         numbers = np.frombuffer(ids, "<u4").tolist()
