@@ -32,6 +32,7 @@ from touchline.llm.tables import cut_lineage, read_table
 
 POSTINGS_PER_BUCKET = 3_000_000
 CHUNK = 2_000                 # classes of a group that are searched at once
+CLASSES_PER_TASK = 1_000
 BROADCAST_ROWS = 2_000_000    # 16 bytes each
 _SHARED = np.dtype([("set", "i8"), ("key", "u8"), ("df", "u4"), ("n", "u4")])
 _POSTED = np.dtype([("key", "u8"), ("set", "i8")])
@@ -204,8 +205,9 @@ def divide_skip(query: np.ndarray, keys: np.ndarray, starts: np.ndarray, owners:
 
 
 def _search(group: pa.Table) -> pa.Table:
-    """Links within each chunk of ``centre, chunk, set, shingles, asks``; ``b`` is null where a class isn't linked to its centre.
+    """Links that connect similar classes in each chunk of ``centre, chunk, set, shingles, asks``.
 
+    There is at most one link per class. ``b`` is null where a class isn't similar to its centre.
     The centre asks first. Whatever is not linked to it asks for itself, as do
     the classes sent from other chunks of the group.
     """
@@ -223,15 +225,24 @@ def _search(group: pa.Table) -> pa.Table:
         every, owners = every[ranked], owners[ranked]
         starts, _ = _runs(every)
         index = every[starts], np.r_[starts, len(every)], owners, sizes
-        near = np.zeros(len(sets), bool)
+        near, root = np.zeros(len(sets), bool), np.arange(len(sets))
+
+        def ask(i: int) -> np.ndarray:
+            """Join the trees of everything similar to class ``i``."""
+            similar = divide_skip(sets[i], *index)
+            if len(similar):
+                trees = np.zeros(len(sets), bool)
+                trees[root[similar]] = True
+                root[trees[root]] = np.flatnonzero(trees)[0]
+            return similar
+
         hub = np.flatnonzero((own == centre) & ~guest)
         if len(hub):
-            near[divide_skip(sets[hub[0]], *index)] = True
-            links += [(centre, int(x), centre) for x in own[near] if x != centre]
+            near[ask(hub[0])] = True
         for i in np.flatnonzero(~near):
-            links += [(centre, int(own[i]), int(own[j])) for j in divide_skip(sets[i], *index) if j != i]
-            if not guest[i]:
-                links.append((centre, int(own[i]), None))
+            ask(i)
+        links += [(centre, int(a), int(b)) for a, b in zip(own, own[root], strict=True) if a != b]
+        links += [(centre, int(a), None) for a in own[~near & ~guest]]
     columns = list(zip(*links, strict=True)) if links else [[], [], []]
     return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("centre", "a", "b"), columns, strict=True)})
 
@@ -260,7 +271,7 @@ def similar_classes(docs: DataFrame, measured: DataFrame) -> DataFrame:
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     hubs = sized.select("centre", F.col("centre").alias("set"), "chunks", every_chunk.alias("chunk"))
     placed = members.where("set <> centre").select("centre", "set", "chunks", "chunk").unionByName(hubs)
-    at_once = max(1, groups.count() // 4_000)
+    at_once = max(1, groups.count() // CLASSES_PER_TASK)
 
     def search(rows: DataFrame) -> DataFrame:
         return cut_lineage(rows.join(sets, "set").select("centre", "chunk", "set", "shingles", "asks")
