@@ -65,30 +65,17 @@ def test_upsert_reads_only_touched_partitions(spark, scratch):
     assert [r.Mobile for r in touched.collect()] == ["9000000002"]
 
 
-def test_campaign_lookup_broadcast_follows_its_counted_size(spark, small):
+def test_pages_landing_between_two_builds_count(spark, small):
     from touchline.plans import leads as lead_plans
+    touches = spark.createDataFrame([("Made-up campaign", "x")], "First_User_Campaign string, Session_Campaign string")
     inputs = load_inputs(spark, small)
-    names = lead_plans.campaign_names(inputs.pages, inputs.placeholders)
-    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    try:
-        for k in keys:
-            spark.conf.set(k, "-1")
-        small_lookup = lead_plans.sized_lookup(names)
-        touches = spark.createDataFrame([("(direct)",)], "First_User_Campaign string")
-        joined = touches.join(small_lookup, touches.First_User_Campaign == small_lookup.campaign_name, "left")
-        assert "BroadcastHashJoin" in plan_text(joined)
-        capped = lead_plans.sized_lookup(names, max_rows=0)
-        fallback = touches.join(capped, touches.First_User_Campaign == capped.campaign_name, "left")
-        assert "BroadcastHashJoin" not in plan_text(fallback)
-        assert fallback.count() == joined.count() == 1
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-        names.unpersist()
+    before = lead_plans.attach_campaigns(touches, inputs.pages.limit(0), None, blank=False).first()
+    value = lambda v: f"named_struct('value', '{v}')"
+    rows = f"""array(named_struct('dimension_values', array({value('Made-up campaign')}, {value('7')}, {value('x')}, {value('8')}),
+                                  'metric_values', array({value('1')})))"""
+    page = spark.sql(f"SELECT 1L AS fetch_id, 0 AS page_no, {rows} AS rows")
+    after = lead_plans.attach_campaigns(touches, page, None, blank=False).first()
+    assert (before.First_User_Campaign_ID, after.First_User_Campaign_ID, after.Session_Campaign_ID) == ("", "7", "8")
 
 
 def test_enriched_build_equals_build_then_enrich(spark, small):

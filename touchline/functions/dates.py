@@ -18,6 +18,11 @@ CRM_DATE_FORMATS: tuple[str, ...] = ("M/d/yyyy", "M/d/yyyy H:mm", "yyyy-MM-dd",
 # Layout of the side files' dates: day first, one or two digits for day and month.
 DAYFIRST_FORMAT = "d-M-yyyy"
 
+# What these layouts look like; Spark's parser alone would also take a day of three digits.
+_CRM_SHAPE = (r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( [0-9]{1,2}:[0-9]{2})?"
+              r"|[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?)$")
+_DAYFIRST_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,12 +45,14 @@ def parse_crm_created(c: str | Column, formats: tuple[str, ...] = CRM_DATE_FORMA
     """CRM created date-time under the accepted layouts, else null (as a zone-less timestamp)."""
     text = _col(c)
     parsed = F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats])
-    return parsed.cast("timestamp_ntz")
+    return F.when(text.rlike(_CRM_SHAPE), parsed.cast("timestamp_ntz"))
 
 
 def parse_dayfirst(c: str | Column, fmt: str = DAYFIRST_FORMAT) -> Column:
     """Day-month-year date (``5-1-2024`` and ``05-01-2024`` are 5 January), else null."""
-    return F.try_to_date(_col(c), fmt)
+    text = _col(c)
+    parsed = F.try_to_date(text, fmt)
+    return F.when(text.rlike(_DAYFIRST_SHAPE), parsed) if fmt == DAYFIRST_FORMAT else parsed
 
 
 def bimonth_period(d: str | Column) -> Column:

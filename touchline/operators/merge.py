@@ -29,10 +29,11 @@ BY_DATE = "by_date"
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How a matched batch row is judged and which columns are filled only once."""
+    """How a matched batch row is judged which columns are filled only once, and which keep their stored values."""
 
     rule: str = LATEST
     fill_once: tuple[str, ...] = ()
+    keep: tuple[str, ...] = ()
     keys: tuple[str, ...] = tuple(MERGE_KEYS)
 
     def __post_init__(self):
@@ -145,18 +146,18 @@ def merge_rows(stored: DataFrame, batch: DataFrame, merge: MergeRule = MergeRule
     """
     keys = list(merge.keys)
     columns = stored.columns
+    status, new_status = ("Status", "_b_Status") if "Status" in columns else ("CAST(NULL AS STRING)",) * 2
     values = [c for c in columns if c not in keys]
     b = batch.selectExpr(*[f"`{k}`" for k in keys], *[f"`{c}` AS `_b_{c}`" for c in values], "true AS _b_present")
     keyed = stored.where(~_has_null_key(keys))
     loose = stored.where(_has_null_key(keys))
     joined = keyed.join(b, keys, "left")
     matched = F.coalesce(F.col("_b_present"), F.lit(False))
-    won = matched & batch_wins(F.col("_b_Date"), F.col("Date"), F.col("_b_Status"), F.col("Status"),
-                               merge.rule)
+    won = matched & batch_wins(F.col("_b_Date"), F.col("Date"), F.expr(new_status), F.expr(status), merge.rule)
     flagged = joined.select("*", matched.alias("_matched"), won.alias("_won"))
     picks = []
     for c in columns:
-        if c in keys:
+        if c in keys or c in merge.keep:
             picks.append(f"`{c}`")
         elif c in merge.fill_once:
             picks.append(f"CASE WHEN _won THEN coalesce(`{c}`, `_b_{c}`) ELSE `{c}` END AS `{c}`")
@@ -164,7 +165,7 @@ def merge_rows(stored: DataFrame, batch: DataFrame, merge: MergeRule = MergeRule
             picks.append(f"CASE WHEN _won THEN `_b_{c}` ELSE `{c}` END AS `{c}`")
     updated = flagged.selectExpr(
         *picks, "false AS _inserted", "_matched", "_won",
-        "CASE WHEN _matched THEN Status END AS _old_status", "CASE WHEN _matched THEN _b_Status END AS _new_status")
+        f"CASE WHEN _matched THEN {status} END AS _old_status", f"CASE WHEN _matched THEN {new_status} END AS _new_status")
     tail = ["CAST(NULL AS STRING) AS _old_status", "CAST(NULL AS STRING) AS _new_status"]
     inserted = anti_join_new(batch, stored, keys).selectExpr(
         *[f"`{c}`" for c in columns], "true AS _inserted", "false AS _matched", "false AS _won", *tail)

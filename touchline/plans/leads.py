@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from touchline.functions.dates import expand_range
 from touchline.functions.labels import NO_CAMPAIGN, attribute_source
@@ -31,7 +30,7 @@ from touchline.operators.touches import (
 )
 from touchline.plans.inputs import LeadInputs
 from touchline.schema import ATTRIBUTE_COLUMNS, LEAD_COLUMNS, TOUCH_COLUMNS
-from touchline.sources.traffic import decode_campaign_pages
+from touchline.sources.traffic import decode_campaign_pages, with_valid_dates
 
 CAMPAIGN_COLUMNS: tuple[str, ...] = ("First_User_Campaign", "Session_Campaign")
 
@@ -64,28 +63,14 @@ def campaign_names(pages: DataFrame, placeholders: DataFrame | None = None) -> D
     return rows.groupBy("campaign_name").agg(ids.alias("ids"))
 
 
-# Most campaign names broadcast to every task; a business runs far fewer campaigns than this.
-MAX_BROADCAST_NAMES = 500_000
-
-
-def sized_lookup(names: DataFrame, max_rows: int = MAX_BROADCAST_NAMES) -> DataFrame:
-    """The lookup computed once and kept, broadcast only when its counted rows are within ``max_rows``.
-
-    Counting materialises the kept copy, so both campaign joins read it
-    without recomputing the pages; beyond the bound the planner joins by
-    hash with skew splitting instead. Release it with ``unpersist`` when done.
-    """
-    kept = names.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
-
-
 def attach_campaigns(touches: DataFrame, pages: DataFrame, placeholders: DataFrame | None,
                      blank: bool) -> DataFrame:
     """Look up both campaign IDs by raw name (a miss gives ''), then blank placeholder names if asked.
 
-    One lookup of distinct campaign names serves both roles; see :func:`sized_lookup`.
+    One lookup of distinct campaign names serves both roles. It is built anew from the
+    pages each time, and the planner chooses the join from measured sizes.
     """
-    lookup = sized_lookup(campaign_names(pages, placeholders))
+    lookup = campaign_names(pages, placeholders)
     out = touches
     for role, column in (("first_user", "First_User_Campaign"), ("session", "Session_Campaign")):
         look = lookup.select(F.col("campaign_name").alias("_name"), F.col("ids").alias("_ids"))
@@ -102,9 +87,10 @@ def ingest_traffic_report(traffic: DataFrame, pages: DataFrame) -> DataFrame:
     """Typed touch records with campaign IDs: one row per tracked report position.
 
     Re-landed copies are identical, so ``distinct`` collapses them with a
-    map-side combine. A report date that is not a valid ``yyyyMMdd`` fails the job.
+    map-side combine. A report date that is not a valid ``yyyyMMdd`` fails the job,
+    also on a row that isn't tracked.
     """
-    touches = shape_touches(filter_tracked(traffic)).distinct()
+    touches = shape_touches(filter_tracked(with_valid_dates(traffic))).distinct()
     return attach_campaigns(touches, pages, None, blank=False).select(*TOUCH_COLUMNS)
 
 

@@ -222,7 +222,7 @@ def source_medium(spark: SparkSession, folder: str) -> DataFrame:
 
 def bucket_os(spark: SparkSession, folder: str) -> DataFrame:
     names = _traffic(spark, folder).select("operating_system").distinct()
-    return names.select("operating_system", fn.bucket_os("operating_system").alias("Operating_System"))
+    return names.select("operating_system", fn.bucket_os("operating_system").alias("os_group"))
 
 
 def blank_placeholder_campaigns(spark: SparkSession, folder: str) -> DataFrame:

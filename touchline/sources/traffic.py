@@ -7,7 +7,7 @@ rows hold their values by position. Reads always use the declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,20 +25,14 @@ def read_campaign_pages(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return spark.read.format(fmt).schema(CAMPAIGN_PAGE_SCHEMA).load(path)
 
 
-def checked_report_date(df: DataFrame) -> Column:
-    """``report_date`` as a date; evaluating it fails the job on any invalid value."""
-    return parse_report_date("report_date")
+def with_valid_dates(traffic: DataFrame) -> DataFrame:
+    """The same rows; any invalid ``report_date`` fails the job, whatever columns are read later."""
+    return traffic.where(parse_report_date("report_date").isNotNull())
 
 
 def scan_traffic_report(traffic: DataFrame) -> DataFrame:
-    """All landed rows and columns, values as stored, failing on an invalid report date.
-
-    The date check is a pass-through projection, so it costs no extra scan.
-    """
-    return traffic.select(
-        *[F.col(c) for c in TRAFFIC_COLUMNS if c != "report_date"],
-        F.when(checked_report_date(traffic).isNotNull(), F.col("report_date")).alias("report_date"),
-    ).select(*TRAFFIC_COLUMNS)
+    """All landed rows and columns, values as stored, failing on an invalid report date."""
+    return with_valid_dates(traffic).select(*TRAFFIC_COLUMNS)
 
 
 def dedupe_landed_rows(traffic: DataFrame) -> DataFrame:

@@ -171,7 +171,8 @@ def read_csv_upload(spark: SparkSession, path: str, encoding: str = "UTF-8",
 
     Doubled quotes are the escape, quoted newlines stay inside their field
     (``multiline``; turn it off to let Spark split one large file across
-    tasks), a leading byte-order mark is dropped, and only an empty field is null.
+    tasks), a leading byte-order mark is dropped, and an empty field is null, as are
+    fields missing at the end of a short row.
     ``line_no`` is taken at the scan with ``monotonically_increasing_id``: unique,
     and increasing in file order within a file (Spark keeps a file's splits in
     offset order), so "smallest line_no" means "earliest in the upload" without
@@ -179,7 +180,11 @@ def read_csv_upload(spark: SparkSession, path: str, encoding: str = "UTF-8",
     """
     df = (spark.read.option("header", True).option("encoding", encoding)
           .option("escape", '"').option("multiLine", multiline)
-          .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
+          .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    # Spark numbers headers that differ in case alone; an exact key header gets its name back.
+    numbered = [c for i, c in enumerate(df.columns) if c == f"{SIDE_KEY}{i}"]
+    if numbered and SIDE_KEY not in df.columns:
+        df = df.withColumnRenamed(numbered[0], SIDE_KEY)
     return df.withColumn("line_no", F.monotonically_increasing_id())
 
 

@@ -3,12 +3,14 @@
 A table is a folder partitioned by ``Year`` and ``Month``. Upserts rewrite
 only the partitions they touch (dynamic partition overwrite). A rewrite of
 several partitions is not atomic across partitions and assumes a single
-writer per table; since the merge is idempotent, rerunning the same batch
-after a failure gives the same table.
+writer per table. The new rows are therefore written beside the table first,
+and if a run stops while it replaces partitions, the next one starts by
+replacing them from there.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,6 @@ from pyspark.sql import types as T
 from touchline.schema import LEAD_SCHEMA, PARTITION_COLUMNS
 from touchline.session import fresh_path
 
-# Largest number of (Year, Month) partitions read by literal pruning; beyond it a semi-join prunes instead.
-MAX_LITERAL_PARTITIONS = 2400
-
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -40,6 +39,37 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def stage_rewrite(spark: SparkSession, rows: DataFrame, path: str) -> str:
+    """Write the rows that shall replace partitions of the table at ``path`` beside it; returns their folder."""
+    folder = f"{path.rstrip('/')}.rewrites/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{folder}/rows")
+    return folder
+
+
+def apply_rewrite(spark: SparkSession, folder: str, path: str, partition_by: Sequence[str], schema: T.StructType) -> None:
+    """Replace the partitions that the staged rows hold, each written as a few files."""
+    (spark.read.parquet(f"{folder}/rows").select(*schema.fieldNames()).hint("rebalance", *partition_by)
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+
+
+def finish_rewrites(spark: SparkSession, path: str, partition_by: Sequence[str], schema: T.StructType) -> int:
+    """Apply complete rewrites that an earlier run staged but didn't finish; returns how many.
+
+    Their folders stay, marked as applied: only the run that made a folder removes it.
+    """
+    fs, waiting = _fs_and_path(spark, f"{path.rstrip('/')}.rewrites")
+    if not fs.exists(waiting):
+        return 0
+    done = 0
+    for status in sorted(fs.listStatus(waiting), key=lambda s: s.getModificationTime()):
+        folder = status.getPath().toString()
+        if path_exists(spark, f"{folder}/rows/_SUCCESS") and not path_exists(spark, f"{folder}/applied"):
+            apply_rewrite(spark, folder, path, partition_by, schema)
+            fs.create(_fs_and_path(spark, f"{folder}/applied")[1]).close()
+            done += 1
+    return done
+
+
 class LeadTable:
     """One stored lead table at ``path`` with a fixed schema."""
 
@@ -59,8 +89,9 @@ class LeadTable:
         return path_exists(self.spark, self.path)
 
     def ensure(self) -> bool:
-        """Create the table empty if absent; an existing table is never altered. Returns created."""
+        """Create the table empty if absent, else finish what a stopped run left undone. Returns created."""
         if self.exists():
+            finish_rewrites(self.spark, self.path, self.partition_by, self.schema)
             return False
         self._write_empty()
         return True
@@ -81,15 +112,12 @@ class LeadTable:
     def read_partitions_of(self, batch: DataFrame) -> DataFrame:
         """Only the ``Year, Month`` partitions that ``batch`` holds.
 
-        The batch's months are a calendar-bounded set; up to
-        :data:`MAX_LITERAL_PARTITIONS` of them become a literal partition filter
-        that prunes folders at listing time; more fall back to a semi-join.
+        The batch's months are a calendar-bounded set, and as a literal filter
+        they prune folders at listing time.
         """
         months = (batch.select(*self.partition_by).where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
-                       .distinct().limit(MAX_LITERAL_PARTITIONS + 1).collect())
+                       .distinct().collect())
         stored = self.read()
-        if len(months) > MAX_LITERAL_PARTITIONS:
-            return stored.join(batch.select(*self.partition_by).distinct(), self.partition_by, "left_semi")
         if not months:
             return stored.where(F.lit(False))
         cond = F.lit(False)

@@ -8,11 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.sources.warehouse import Staging, path_exists
-
-# Largest number of partitions one micro-batch may name literally; more are pruned by a semi-join.
-MAX_LITERAL_PARTITIONS = 2400
-
+from touchline.sources.warehouse import (
+    Staging, apply_rewrite, finish_rewrites, path_exists, remove_own_path, stage_rewrite)
 
 def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -22,10 +19,8 @@ def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def touched_partitions(stored: DataFrame, updates: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of ``stored`` in the partitions ``updates`` names, pruned by a literal filter when few."""
-    values = updates.select(*partition_by).distinct().limit(MAX_LITERAL_PARTITIONS + 1).collect()
-    if len(values) > MAX_LITERAL_PARTITIONS:
-        return stored.join(updates.select(*partition_by).distinct(), list(partition_by), "left_semi")
+    """Rows of ``stored`` in the partitions ``updates`` names, pruned by a literal filter."""
+    values = updates.select(*partition_by).distinct().collect()
     cond = F.lit(False)
     for row in values:
         one = F.lit(True)
@@ -50,15 +45,15 @@ def replace_keys(spark: SparkSession, updates: DataFrame, path: str, keys: Seque
         (fresh.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*partition_by).parquet(path))
         return
+    finish_rewrites(spark, path, partition_by, schema)
     with Staging(spark, "replace-keys") as staging:
         staged = staging.write(fresh, "updates", schema)
         stored = spark.read.schema(schema).parquet(path).select(*columns)
         touched = touched_partitions(stored, staged, partition_by)
         kept = touched.join(staged.select(*keys), _same_key(touched, staged, keys), "left_anti")
-        merged = staging.write(kept.unionByName(staged), "merged", schema)
-        (merged.hint("rebalance", *partition_by).write.mode("overwrite")
-               .option("partitionOverwriteMode", "dynamic")
-               .partitionBy(*partition_by).parquet(path))
+        rewrite = stage_rewrite(spark, kept.unionByName(staged), path)
+        apply_rewrite(spark, rewrite, path, partition_by, schema)
+        remove_own_path(spark, rewrite)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
