@@ -30,7 +30,7 @@ from touchline.llm.components import connected_components
 from touchline.llm.shingles import set_hash, shingle_sets
 from touchline.llm.tables import cut_lineage, read_table
 
-POSTINGS_PER_BUCKET = 3_000_000
+POSTINGS_PER_BUCKET = 2_000_000
 CHUNK = 2_000                 # classes of a group that are searched at once
 CLASSES_PER_TASK = 1_000
 BROADCAST_ROWS = 2_000_000    # 16 bytes each
