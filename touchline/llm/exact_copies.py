@@ -76,9 +76,10 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     Of rows that repeat both identifier and text one stays.
     """
-    kept = cut_lineage(_decided(text_digests(docs, id_column, text_column), runs, fan_in)
-                       .where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("doc_id", "text_sha256"))
-    counted = kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    decided = cut_lineage(_decided(text_digests(docs, id_column, text_column), runs, fan_in)
+                          .select("doc_id", "text_sha256", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")))
+    kept = decided.where("kept")
+    counted = decided.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.bool_or("kept").alias("kept")).where("kept")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"))
     same_id = F.col("id").eqNullSafe(F.col("doc_id"))
     result = rows.join(counted.where("rows = 1"), same_id, "left_semi")

@@ -59,7 +59,9 @@ def next_level(names: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
         then[starts] = label[starts] & 1
         label = then
 
-    begins = np.r_[True, label[1:] > label[:-1]] & np.r_[label[:-1] > label[1:], True]
+    falls = np.r_[label[:-1] > label[1:], True]
+    falls[starts[1:] - 1] = True   # a text's last symbol has nothing after it
+    begins = np.r_[True, label[1:] > label[:-1]] & falls
     begins[starts] = True
     kept = np.flatnonzero(begins)
     length = np.diff(np.r_[kept, len(names)])
