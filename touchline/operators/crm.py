@@ -76,7 +76,12 @@ def join_crm_status(leads: DataFrame, crm: DataFrame) -> DataFrame:
     Each falls back to 'Not Found' on its own, for a miss or a null value.
     The winner table has one row per mobile, so the row count is unchanged.
     """
-    winners = crm_winner_per_mobile(crm).select(
+    return label_with_winners(leads, crm_winner_per_mobile(crm))
+
+
+def label_with_winners(leads: DataFrame, per_mobile: DataFrame) -> DataFrame:
+    """:func:`join_crm_status` with the CRM rows of :func:`crm_winner_per_mobile` already picked."""
+    winners = per_mobile.select(
         F.col("Mobile").alias("_crm_mobile"), F.col("Status").alias("_crm_status"),
         F.col("Shifting_Type").alias("_crm_type"))
     base = leads.drop("Status", "Shifting_Type")

@@ -50,6 +50,7 @@ from touchline.schema import (
     POSITION_COLUMNS,
     TRAFFIC_COLUMNS,
 )
+from touchline.session import fresh_path
 from touchline.sources import export as export_io
 from touchline.sources.traffic import (
     decode_campaign_pages,
@@ -239,9 +240,9 @@ def blank_placeholder_campaigns(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_source(spark: SparkSession, folder: str) -> DataFrame:
     inputs = _inputs(spark, folder)
-    touches = lead_plans.ingest_traffic_report(inputs.traffic, inputs.pages)
     cols = ["First_User_Campaign", "First_User_Campaign_ID", "Session_Campaign", "Session_Campaign_ID"]
-    combos = lead_plans.blank_placeholders(touches.select(*cols), inputs.placeholders).distinct()
+    names = shape(keep_tracked(inputs.traffic)).select("First_User_Campaign", "Session_Campaign").distinct()
+    combos = lead_plans.attach_campaigns(names, inputs.pages, inputs.placeholders, blank=True).select(*cols).distinct()
     return lead_plans.credit_source(combos).select(*cols, "Final_Source", "Final_Source_Campaign_ID")
 
 
@@ -307,6 +308,18 @@ def ingest_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
     return _touches(spark, folder)
 
 
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table under the shared work folder, and read back from it."""
+    path = fresh_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_touches(spark: SparkSession, folder: str) -> DataFrame:
+    """The touch table, stored."""
+    return _written(spark, ingest_traffic_report(spark, folder), "touches")
+
+
 def first_campaign_id(spark: SparkSession, folder: str) -> DataFrame:
     return lead_plans.campaign_lookup(_pages(spark, folder)).select("role", "campaign_name", "campaign_id")
 
@@ -419,6 +432,16 @@ def quarantine_crm_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine_ops.quarantine_crm_rows(_crm(spark, folder))
 
 
+def write_report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic rows that can't become leads, stored in a table of their own."""
+    return _written(spark, quarantine_report_rows(spark, folder), "quarantined-report-rows")
+
+
+def write_crm_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The report on CRM rows that can't be matched or dated, stored."""
+    return _written(spark, quarantine_crm_rows(spark, folder), "quarantined-crm-rows")
+
+
 def export_leads_csv(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
     """Write the standard KPI view as a dated CSV export under ``out_folder`` and read it back."""
     view = report_ops.apply_filter(_leads(spark, folder), KPI_VIEW)

@@ -10,6 +10,7 @@ bytes / 128 MB on a cluster); AQE merges the surplus at small scale.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,11 +41,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Staging copies and stream state live under it, so every executor can
-    reach them and a lost executor loses nothing.
+    reach them and a lost executor loses nothing. Only a local session without
+    the setting gets a folder of its own.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return folder

@@ -1,63 +1,26 @@
-"""Keyed replacement into a partitioned Parquet table, the sink of every stream."""
+"""Tables that streams append to.
 
-from __future__ import annotations
+A micro-batch writes its own rows and nothing else, so its cost doesn't grow
+with the table. Readers reduce the rows to the current state by a rule that
+repeated rows don't change (``distinct``, first or maximum per key), so a
+micro-batch that Spark runs again after a stop does no harm.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from touchline.sources.warehouse import (
-    Staging, apply_rewrite, finish_rewrites, path_exists, remove_own_path, stage_rewrite)
-
-def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
-def touched_partitions(stored: DataFrame, updates: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Rows of ``stored`` in the partitions ``updates`` names, pruned by a literal filter."""
-    values = updates.select(*partition_by).distinct().collect()
-    cond = F.lit(False)
-    for row in values:
-        one = F.lit(True)
-        for c in partition_by:
-            one = one & (F.col(c).eqNullSafe(F.lit(row[c])))
-        cond = cond | one
-    return stored.where(cond)
-
-
-def replace_keys(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                 partition_by: Sequence[str], schema: T.StructType) -> None:
-    """Make ``path`` hold ``updates`` for their keys and keep every other row.
-
-    Keys compare null-safely. Only partitions holding an updated key are
-    read and rewritten, each by few tasks (a ``rebalance`` on the partition
-    columns, which adaptive execution still splits when one partition is
-    large). ``updates`` must be unique on ``keys``.
-    """
-    columns = schema.fieldNames()
-    fresh = updates.select(*columns)
-    if not path_exists(spark, path):
-        (fresh.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*partition_by).parquet(path))
-        return
-    finish_rewrites(spark, path, partition_by, schema)
-    with Staging(spark, "replace-keys") as staging:
-        staged = staging.write(fresh, "updates", schema)
-        stored = spark.read.schema(schema).parquet(path).select(*columns)
-        touched = touched_partitions(stored, staged, partition_by)
-        kept = touched.join(staged.select(*keys), _same_key(touched, staged, keys), "left_anti")
-        rewrite = stage_rewrite(spark, kept.unionByName(staged), path)
-        apply_rewrite(spark, rewrite, path, partition_by, schema)
-        remove_own_path(spark, rewrite)
+from touchline.sources.warehouse import path_exists
+
+
+def append_rows(batch: DataFrame, path: str, schema: T.StructType) -> None:
+    """Add the rows of a micro-batch to the table at ``path``, as few files (``rebalance``)."""
+    batch.select(*schema.fieldNames()).hint("rebalance").write.mode("append").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A sink table under its schema, or an empty frame when nothing has been written yet."""
+    """All appended rows, or none when nothing has been written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
