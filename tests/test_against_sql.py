@@ -12,7 +12,8 @@ import pytest
 from touchline.plans import leads_sql, table_jobs
 
 TABLES = ["traffic_rows", "campaign_id_pages", "crm_opportunities", "placeholder_campaigns", "customer_types",
-          "package_bookings", "stored_leads", "stored_enriched_leads", "hit_events"]
+          "package_bookings", "stored_leads", "stored_enriched_leads", "hit_events",
+          "published_batches"]
 STATEMENTS = sorted(n for n in dir(leads_sql) if n.endswith("_SQL"))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import bimonth_period, parse_crm_created, period_of_month
-from touchline.functions.ranks import CRM_STATUS_RANKS, status_rank
+from touchline.functions.ranks import CRM_STATUS_RANKS, MERGE_STATUS_RANKS, status_rank
 from touchline.operators.keep_first import keep_first
+from touchline.schema import CRM_COLUMNS
 
 NOT_FOUND = "Not Found"
 
@@ -91,6 +92,22 @@ def label_with_winners(leads: DataFrame, per_mobile: DataFrame) -> DataFrame:
                   .drop("_crm_mobile", "_crm_status", "_crm_type"))
 
 
+def refresh_status(stored: DataFrame, per_mobile: DataFrame) -> DataFrame:
+    """Stored leads with the status and shifting type of a newer CRM export, and ``_old_status``, ``_old_type``.
+
+    ``per_mobile`` comes from :func:`crm_winner_per_mobile`. Both values change
+    together, and only if the new status ranks at least as high as the stored
+    one in an upsert. A number without a CRM row keeps what it has.
+    """
+    winners = per_mobile.select(F.col("Mobile").alias("_crm_mobile"), *[
+        F.coalesce(c, F.lit(NOT_FOUND)).alias(f"_crm_{c}") for c in CRM_COLUMNS])
+    rises = (status_rank("_crm_Status", MERGE_STATUS_RANKS) >= status_rank("Status", MERGE_STATUS_RANKS))
+    wins = F.col("_crm_mobile").isNotNull() & rises
+    return stored.join(winners, stored["Mobile"] == winners["_crm_mobile"], "left").select(
+        *[F.when(wins, F.col(f"_crm_{c}")).otherwise(F.col(c)).alias(c) if c in CRM_COLUMNS else c for c in stored.columns],
+        F.col("Status").alias("_old_status"), F.col("Shifting_Type").alias("_old_type"))
+
+
 def join_crm_same_bucket(leads: DataFrame, crm: DataFrame) -> DataFrame:
     """Label each lead with the best CRM row of its own bucket instead of the latest one."""
     winners = best_crm_per_bucket(crm).where(F.col("bucket_year").isNotNull()).select(

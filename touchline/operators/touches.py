@@ -7,6 +7,7 @@ source, medium, keyword, operating system and two session metrics.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,18 +110,19 @@ def with_bucket(df: DataFrame, date_column: str = "Date",
     return df.withColumn(year, F.year(date_column)).withColumn(period, bimonth_period(date_column))
 
 
-def first_touch(identified: DataFrame, keep_bucket: bool = False) -> DataFrame:
+def first_touch(identified: DataFrame, keep_bucket: bool = False, per: Sequence[str] = ()) -> DataFrame:
     """Each mobile's earliest touch per bucket, whole row, ties to the smallest position.
 
     Later touches are discarded, metrics included: ``Sessions`` is the kept
     row's value, never a sum. Re-landed copies tie exactly, so they need no
     separate de-duplication here. With ``keep_bucket`` the grouping columns
     ``_bucket_year`` and ``_bucket`` stay, so a later join on mobile and bucket
-    can use the partitioning this aggregate already produced.
+    can use the partitioning this aggregate already produced. ``per`` names
+    further columns to keep a touch for each value of.
     """
     columns = identified.columns
     best = keep_first(
-        with_bucket(identified), ["Mobile", "_bucket_year", "_bucket"],
+        with_bucket(identified), ["Mobile", "_bucket_year", "_bucket", *per],
         [F.col("Date"), *[F.col(c) for c in POSITION_COLUMNS]],
         payload=[c for c in columns if c != "Mobile"],
     )

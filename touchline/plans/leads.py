@@ -18,6 +18,7 @@ from touchline.functions.dates import expand_range
 from touchline.functions.labels import NO_CAMPAIGN, attribute_source
 from touchline.operators.crm import join_crm_status
 from touchline.operators.enrich import attach_attribute
+from touchline.operators.keep_first import keep_first
 from touchline.operators.reports import LeadFilter, apply_filter, lead_kpis
 from touchline.operators.touches import (
     campaign_id_rows,
@@ -29,7 +30,7 @@ from touchline.operators.touches import (
     shape_touches,
 )
 from touchline.plans.inputs import LeadInputs
-from touchline.schema import ATTRIBUTE_COLUMNS, LEAD_COLUMNS, TOUCH_COLUMNS
+from touchline.schema import CRM_COLUMNS, ENRICHED_COLUMNS, LEAD_COLUMNS, MERGE_KEYS, TOUCH_COLUMNS
 from touchline.sources.traffic import decode_campaign_pages, with_valid_dates
 
 CAMPAIGN_COLUMNS: tuple[str, ...] = ("First_User_Campaign", "Session_Campaign")
@@ -153,7 +154,8 @@ def build_enriched_leads(inputs: LeadInputs) -> DataFrame:
     The side files are joined on the first-touch aggregate's own grouping
     columns (mobile, year, bucket), which the lead rows are already
     partitioned by, before the CRM join re-partitions them by mobile. The
-    result equals ``enrich_leads(build_leads(inputs), ...)``.
+    result equals ``enrich_leads(build_leads(inputs), ...)``. Without a CRM
+    export the leads have no ``Status`` and ``Shifting_Type``.
     """
     firsts = first_touch(identified_touches(inputs.traffic), keep_bucket=True)
     named = attach_campaigns(firsts, inputs.pages, inputs.placeholders, blank=True)
@@ -161,9 +163,21 @@ def build_enriched_leads(inputs: LeadInputs) -> DataFrame:
     for side, column in ((inputs.customer_types, "CUSTOMER_TYPE"), (inputs.package_bookings, "PACKAGE_NAME")):
         if side is not None:
             out = attach_attribute(out, side, column, year="_bucket_year", bucket="_bucket")
-    labelled = add_month_year(join_crm_status(out, inputs.crm))
-    extra = [c for c in ATTRIBUTE_COLUMNS if c in labelled.columns]
-    return labelled.select(*LEAD_COLUMNS, *extra)
+    labelled = add_month_year(out if inputs.crm is None else join_crm_status(out, inputs.crm))
+    return labelled.select(*[c for c in ENRICHED_COLUMNS if c in labelled.columns])
+
+
+def backfilled_leads(inputs: LeadInputs) -> DataFrame:
+    """The lead table without CRM columns after publishing every landed fetch in order.
+
+    A fetch publishes its own first touches. A later date replaces the stored
+    row and an equal one doesn't, so the latest date of the earliest fetch is
+    what remains; no fetch has to wait for the one before.
+    """
+    per_fetch = add_month_year(first_touch(identified_touches(inputs.traffic), per=["fetch_id"]))
+    last = keep_first(per_fetch, MERGE_KEYS, [F.col("Date"), -F.col("fetch_id")], largest=True)
+    credited = credit_source(attach_campaigns(last, inputs.pages, inputs.placeholders, blank=True))
+    return credited.select(*[c for c in LEAD_COLUMNS if c not in CRM_COLUMNS])
 
 
 def build_leads_for_range(inputs: LeadInputs, start: dt.date | str, end: dt.date | str) -> DataFrame:

@@ -3,14 +3,14 @@
 Each constant is one SQL statement over views named like the tables
 (``traffic_rows``, ``campaign_id_pages``, ``crm_opportunities``,
 ``placeholder_campaigns``, ``customer_types``, ``package_bookings``,
-``stored_leads``, ``stored_enriched_leads``, ``hit_events``), written in the
+``stored_leads``, ``stored_enriched_leads``, ``hit_events``, ``published_batches``), written in the
 DuckDB dialect. The statements spell the rules out with windows and joins,
 independently of the DataFrame code, so a test can compare the two.
 """
 
 from __future__ import annotations
 
-from touchline.schema import ATTRIBUTE_COLUMNS, LEAD_COLUMNS, MERGE_KEYS
+from touchline.schema import ATTRIBUTE_COLUMNS, CRM_COLUMNS, LEAD_COLUMNS, MERGE_KEYS
 
 _LEADS = ", ".join(LEAD_COLUMNS)
 _MRANK = ("CASE {c} WHEN 'Prospect' THEN 1 WHEN 'Open' THEN 2 WHEN 'Quoted' THEN 3 WHEN 'Closed' THEN 4 "
@@ -80,9 +80,9 @@ blanked AS (
          ELSE First_User_Campaign END AS First_User_Campaign,
     CASE WHEN Session_Campaign IN (SELECT campaign_name FROM placeholders) THEN 'NA'
          ELSE Session_Campaign END AS Session_Campaign)
-  FROM first_touches
+  FROM identified
 ),
-credited AS (
+credited_touches AS (
   SELECT *,
     CASE WHEN First_User_Campaign IS DISTINCT FROM 'NA' THEN First_User_Campaign
          WHEN coalesce(contains(Session_Campaign, 'Brand'), false) THEN 'FT_Organic'
@@ -93,6 +93,9 @@ credited AS (
       AS Final_Source_Campaign_ID
   FROM blanked
 ),
+credited AS (
+  SELECT * FROM credited_touches SEMI JOIN first_touches USING (Mobile, fetch_id, page_no, row_pos)
+),
 crm_ranked AS (
   SELECT line_no, mobile AS Mobile, status AS Status, shifting_type AS Shifting_Type,
          CAST({_CRM_CREATED} AS TIMESTAMP) AS created, {_CRANK.format(c='status')} AS rank,
@@ -409,3 +412,80 @@ _KPI_VIEW = "WHERE Date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30' AND Oper
 EXPORT_LEADS_CSV_SQL = with_leads(f"SELECT {_as_text(LEAD_COLUMNS)} FROM leads {_KPI_VIEW}")
 EXPORT_ENRICHED_CSV_SQL = with_leads(
     f"SELECT {_as_text(LEAD_COLUMNS + ATTRIBUTE_COLUMNS)} FROM enriched {_KPI_VIEW}")
+
+# ---- kept batches, statuses without traffic, campaigns ----------------------------------------------
+
+_TOUCH_LEADS = ", ".join(c for c in LEAD_COLUMNS if c not in CRM_COLUMNS)
+_ATTRIBUTES = ", ".join(ATTRIBUTE_COLUMNS)
+PUBLISH_WITHOUT_CRM_SQL = with_leads(f"""
+SELECT {", ".join(f"s.{c}" if c in (*MERGE_KEYS, *CRM_COLUMNS)
+                  else f"CASE WHEN e.Date > s.Date THEN coalesce(s.{c}, e.{c}) ELSE s.{c} END AS {c}" if c in ATTRIBUTE_COLUMNS
+                  else f"CASE WHEN e.Date > s.Date THEN e.{c} ELSE s.{c} END AS {c}"
+                  for c in LEAD_COLUMNS + ATTRIBUTE_COLUMNS)}
+FROM stored_enriched_leads s LEFT JOIN enriched e ON e.Mobile = s.Mobile AND e.Month = s.Month AND e.Year = s.Year
+UNION ALL
+SELECT * REPLACE (NULL AS Status, NULL AS Shifting_Type) FROM (SELECT {_LEADS}, {_ATTRIBUTES} FROM enriched) e
+WHERE NOT EXISTS (SELECT 1 FROM stored_enriched_leads s
+                  WHERE e.Mobile = s.Mobile AND e.Month = s.Month AND e.Year = s.Year)""")
+REFRESH_STORED_STATUS_SQL = with_leads(f"""
+SELECT s.* EXCLUDE (new_status, new_type, wins) REPLACE (
+                    CASE WHEN wins THEN new_status ELSE Status END AS Status,
+                    CASE WHEN wins THEN new_type ELSE Shifting_Type END AS Shifting_Type)
+FROM (SELECT s.*, coalesce(w.Status, 'Not Found') AS new_status, coalesce(w.Shifting_Type, 'Not Found') AS new_type,
+             w.Mobile IS NOT NULL AND {_MRANK.format(c="coalesce(w.Status, 'Not Found')")} >= {_MRANK.format(c='s.Status')} AS wins
+      FROM stored_leads s LEFT JOIN crm_latest w ON w.Mobile = s.Mobile) s""")
+BACKFILL_TOUCH_LEADS_SQL = with_leads(f"""
+SELECT {_TOUCH_LEADS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Mobile, Month, Year ORDER BY Date DESC, fetch_id) AS last_one FROM (
+    SELECT *, CAST(month(Date) AS BIGINT) AS Month, CAST(year(Date) AS BIGINT) AS Year,
+           row_number() OVER (PARTITION BY fetch_id, Mobile, year(Date), (month(Date) - 1) // 2
+                              ORDER BY Date, page_no, row_pos) AS first_one
+    FROM credited_touches) WHERE first_one = 1) WHERE last_one = 1""")
+
+# Upserts of the kept batches one run after another: `stored` holds the table's row of each key after each run.
+_RUNS = f"""
+WITH RECURSIVE batches AS (
+  SELECT DISTINCT run_id, {_LEADS}, {_MRANK.format(c='Status')} AS rank FROM published_batches
+),
+turns AS (SELECT *, row_number() OVER (PARTITION BY Mobile, Month, Year ORDER BY run_id) AS turn FROM batches),
+stored AS (
+  SELECT *, Status AS old_status, rank AS old_rank, false AS won FROM turns WHERE turn = 1
+  UNION ALL
+  SELECT {", ".join(f"CASE WHEN w THEN b_{c} ELSE {c} END" for c in ["run_id", *LEAD_COLUMNS, "rank"])},
+         turn + 1, Status, rank, w
+  FROM (SELECT s.*, {", ".join(f"b.{c} AS b_{c}" for c in ["run_id", *LEAD_COLUMNS, "rank"])},
+               b.Date > s.Date OR (b.Date = s.Date AND b.rank >= s.rank) AS w
+        FROM stored s JOIN turns b ON b.Mobile = s.Mobile AND b.Month = s.Month AND b.Year = s.Year AND b.turn = s.turn + 1)
+)"""
+RESTORE_STORED_LEADS_SQL = f"""{_RUNS}
+SELECT {_LEADS}, run_id FROM stored
+QUALIFY row_number() OVER (PARTITION BY Mobile, Month, Year ORDER BY turn DESC) = 1"""
+LEAD_STATUS_DRIFT_SQL = f"""{_RUNS}
+SELECT Mobile, Month, Year, arg_min_null(Status, turn) AS first_status, arg_max_null(Status, turn) AS last_status,
+       count(*) FILTER (won AND old_status <> Status) AS status_changes,
+       count(*) FILTER (won AND old_status <> Status AND rank > old_rank) AS raised,
+       count(*) FILTER (won AND old_status <> Status AND rank < old_rank) AS lowered,
+       count(*) FILTER (won AND old_status <> Status AND rank = old_rank) AS same_rank
+FROM stored GROUP BY Mobile, Month, Year"""
+CREDIT_OPPORTUNITIES_SQL = with_leads(f"""
+SELECT c.line_no, c.opportunity_id, c.mobile AS Mobile, CAST({_CRM_CREATED} AS TIMESTAMP) AS created, c.status,
+       t.Date AS touch_date, t.Final_Source, t.Final_Source_Campaign_ID,
+       CAST(date_diff('day', t.Date, CAST({_CRM_CREATED} AS DATE)) AS INT) AS days_since_touch
+FROM crm_opportunities c LEFT JOIN credited_touches t ON t.Mobile = c.mobile AND t.Date <= CAST({_CRM_CREATED} AS DATE)
+QUALIFY row_number() OVER (PARTITION BY c.line_no ORDER BY t.Date DESC, t.fetch_id, t.page_no, t.row_pos) = 1""")
+CAMPAIGN_PERFORMANCE_SQL = with_leads("""
+SELECT r.*, CAST(coalesce(l.total_leads, 0) AS BIGINT) AS total_leads,
+       CAST(coalesce(l.total_conversions, 0) AS BIGINT) AS total_conversions
+FROM (SELECT Final_Source, CAST(left(report_date, 4) AS BIGINT) AS Year, CAST(report_date[5:6] AS BIGINT) AS Month,
+             CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(engaged_sessions) AS BIGINT) AS engaged_sessions
+      FROM (SELECT *, CASE WHEN first_name <> 'NA' THEN first_name WHEN contains(session_name, 'Brand') THEN 'FT_Organic'
+                           ELSE session_name END AS Final_Source
+            FROM (SELECT *, CASE WHEN first_user_campaign IN (FROM placeholders) THEN 'NA' ELSE first_user_campaign END AS first_name,
+                         CASE WHEN session_campaign IN (FROM placeholders) THEN 'NA' ELSE session_campaign END AS session_name
+                  FROM (SELECT DISTINCT * EXCLUDE (fetched_at) FROM tracked)
+                  QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY report_date, pnm_parameter, first_user_campaign,
+                    session_source, session_medium, session_campaign, gtes_mobile, ad_content, operating_system)))
+      GROUP BY ALL) r
+LEFT JOIN (SELECT Final_Source, Year, Month, count(DISTINCT Mobile) AS total_leads,
+                  count(DISTINCT Mobile) FILTER (Status = 'Converted') AS total_conversions
+           FROM leads GROUP BY ALL) l USING (Final_Source, Year, Month)""")

@@ -5,7 +5,7 @@
 ``crm_opportunities.parquet``, ``placeholder_campaigns.parquet``,
 ``customer_types.parquet``, ``package_bookings.parquet``,
 ``hit_events.parquet``, ``stored_leads.parquet``,
-``stored_enriched_leads.parquet``). Each function reads what it needs and
+``stored_enriched_leads.parquet``, ``published_batches.parquet``). Each function reads what it needs and
 returns a lazy DataFrame; nothing here writes to ``folder``.
 
 The fixed parameters below (date ranges, facet lists) are the standard
@@ -23,6 +23,7 @@ from touchline import functions as fn
 from touchline.functions.dates import period_of_month
 from touchline.functions.ranks import CRM_STATUS_RANKS, MERGE_STATUS_RANKS
 from touchline.operators import crm as crm_ops
+from touchline.operators import history as history_ops
 from touchline.operators import merge as merge_ops
 from touchline.operators import reports as report_ops
 from touchline.operators.enrich import attach_attribute, earliest_attribute as side_winners
@@ -38,10 +39,13 @@ from touchline.operators.touches import (
     join_campaign_ids as attach_ids,
     shape_touches as shape,
 )
+from touchline.plans import campaigns as campaign_plans
 from touchline.plans import leads as lead_plans
 from touchline.plans.inputs import LeadInputs, load_inputs, placeholder_names, read_stored, table_path
 from touchline.plans.publish import preview, rule_for
 from touchline.schema import (
+    ATTRIBUTE_COLUMNS,
+    CRM_COLUMNS,
     ENRICHED_COLUMNS,
     LEAD_COLUMNS,
     LEAD_SCHEMA,
@@ -536,6 +540,63 @@ def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
     return kept
 
 
+def publish_without_crm(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table after publishing leads that have no CRM columns yet; stored statuses stay."""
+    batch = lead_plans.build_enriched_leads(_inputs(spark, folder).replace(crm=None))
+    rule = merge_ops.MergeRule(rule=merge_ops.BY_DATE, fill_once=tuple(ATTRIBUTE_COLUMNS), keep=CRM_COLUMNS)
+    return merge_ops.merged_table(merge_ops.merge_rows(
+        _stored_enriched(spark, folder), merge_ops.conform(batch, ENRICHED_SCHEMA), rule))
+
+
+def refresh_stored_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored leads with the statuses of the current CRM export, where these rank as high."""
+    winners = crm_ops.crm_winner_per_mobile(_crm(spark, folder))
+    return crm_ops.refresh_status(_stored(spark, folder), winners).select(*LEAD_COLUMNS)
+
+
+def _stored_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a new stored table by month under the shared work folder, and read back from it."""
+    table = LeadTable(spark, fresh_path(spark, name), rows.schema, name=name)
+    table.replace_all(rows, staged=True)
+    return table.read()
+
+
+def backfill_touch_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Leads without CRM columns, as if every landed fetch had been published in order."""
+    return lead_plans.backfilled_leads(_inputs(spark, folder))
+
+
+def write_backfilled_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfilled leads, stored."""
+    return _stored_table(spark, backfill_touch_leads(spark, folder), "backfilled-leads")
+
+
+def restore_stored_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """The lead table rebuilt from the batches of all publishing runs, with the run of each row."""
+    return history_ops.restored_rows(_raw(spark, folder, "published_batches"), LEAD_COLUMNS)
+
+
+def write_restored_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """The rebuilt lead table, stored, after a merge report per run."""
+    _written(spark, history_ops.reports_per_run(_raw(spark, folder, "published_batches")), "merge-reports")
+    return _stored_table(spark, restore_stored_leads(spark, folder), "restored-leads")
+
+
+def lead_status_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each stored lead's status changed over all publishing runs, and in which direction."""
+    return history_ops.status_drift(_raw(spark, folder, "published_batches"))
+
+
+# ---- campaigns -------------------------------------------------------------------------------------
+
+def credit_opportunities(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign_plans.credit_opportunities(_raw(spark, folder, "crm_opportunities"), _inputs(spark, folder))
+
+
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign_plans.campaign_performance(_inputs(spark, folder))
+
+
 # ---- audits and extra splits -----------------------------------------------------------------------
 
 def campaign_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:

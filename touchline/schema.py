@@ -12,6 +12,9 @@ LEAD_COLUMNS: list[str] = [
     "Shifting_Type", "Month", "Year",
 ]
 
+# Those that come from the CRM export.
+CRM_COLUMNS: tuple[str, ...] = ("Status", "Shifting_Type")
+
 _LONG_COLUMNS = {"Sessions", "Engaged_Sessions", "Month", "Year"}
 
 LEAD_SCHEMA = T.StructType([
@@ -79,23 +82,6 @@ TOUCH_COLUMNS: list[str] = [
     "Engaged_Sessions", "Keyword", "Operating_System",
 ]
 
-# Event-level analytics hits, the input of the session rollup.
-HIT_SCHEMA = T.StructType([
-    T.StructField("session_id", T.LongType()),
-    T.StructField("event_ts", T.TimestampType()),
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("user_key", T.StringType()),
-    T.StructField("event_name", T.StringType()),
-    T.StructField("pnm_parameter", T.StringType()),
-    T.StructField("first_user_campaign", T.StringType()),
-    T.StructField("session_source", T.StringType()),
-    T.StructField("session_medium", T.StringType()),
-    T.StructField("session_campaign", T.StringType()),
-    T.StructField("ad_content", T.StringType()),
-    T.StructField("operating_system", T.StringType()),
-    T.StructField("is_engaged", T.BooleanType()),
-])
-
 # Report dimensions of the session rollup, in report order.
 ROLLUP_DIMENSIONS: list[str] = [
     "report_date", "pnm_parameter", "first_user_campaign", "session_source", "session_medium",

@@ -173,7 +173,8 @@ def read_csv_upload(spark: SparkSession, path: str, encoding: str = "UTF-8",
     (``multiline``; turn it off to let Spark split one large file across
     tasks), a leading byte-order mark is dropped, and an empty field is null, as are
     fields missing at the end of a short row.
-    ``line_no`` is taken at the scan with ``monotonically_increasing_id``: unique,
+    A file's own ``line_no`` is kept. Without one it is taken at the scan with
+    ``monotonically_increasing_id``: unique,
     and increasing in file order within a file (Spark keeps a file's splits in
     offset order), so "smallest line_no" means "earliest in the upload" without
     any sort or single-task numbering.
@@ -185,7 +186,7 @@ def read_csv_upload(spark: SparkSession, path: str, encoding: str = "UTF-8",
     numbered = [c for i, c in enumerate(df.columns) if c == f"{SIDE_KEY}{i}"]
     if numbered and SIDE_KEY not in df.columns:
         df = df.withColumnRenamed(numbered[0], SIDE_KEY)
-    return df.withColumn("line_no", F.monotonically_increasing_id())
+    return df if "line_no" in df.columns else df.withColumn("line_no", F.monotonically_increasing_id())
 
 
 def read_crm_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
