@@ -14,6 +14,11 @@ compared:
     required overlap are linked. A large group is searched in chunks.
 
 Groups of similar texts are linked through their centre, never pair by pair.
+
+The list of a shingle that very many texts share would not fit one task. A
+sample of the texts tells which shingles are frequent; their postings are dealt
+out by class instead, and only the centre of such a list is agreed on. The
+sample decides where postings go, not what is found.
 """
 
 from __future__ import annotations
@@ -34,10 +39,13 @@ POSTINGS_PER_BUCKET = 2_000_000
 CHUNK = 2_000                 # classes of a group that are searched at once
 CLASSES_PER_TASK = 1_000
 BROADCAST_ROWS = 2_000_000    # 16 bytes each
+SAMPLE = 20_000               # classes that tell which shingles are frequent
+FREQUENT = 40                 # classes of the sample that share a frequent shingle, at least
 _SHARED = np.dtype([("set", "i8"), ("key", "u8"), ("df", "u4"), ("n", "u4")])
 _POSTED = np.dtype([("key", "u8"), ("set", "i8")])
 _LOW = np.uint64(24)          # a posting has 40 bits of the hash and 24 for the place of its class
-_PLACES = np.uint64((1 << 24) - 1)
+_PLACES = np.uint64((1 << 24) - 1)   # as the low bits of a key: a frequent shingle
+_COUNTED = np.dtype([("key", "u8"), ("df", "u4")])
 
 
 def _dealt(buckets: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -73,15 +81,51 @@ def measure_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(measure, "doc_id long, n_shingles long, set long")
 
 
-def _post(buckets: int) -> Callable:
-    """Postings of the smaller half of each set; a set is posted once per task."""
+def _lower_half(shingles: np.ndarray) -> np.ndarray:
+    return shingles[:(len(shingles) + 1) // 2]
+
+
+def frequent_shingles(docs: DataFrame, measured: DataFrame) -> np.ndarray:
+    """Shingles that many classes of a sample post, in order, and how many do; at most a few per sampled text."""
+    every = max(1, measured.count() // SAMPLE)
+    sample = (measured.where((F.col("n_shingles") > 0) & (F.pmod(F.xxhash64("set"), F.lit(every)) == 0))
+                      .groupBy("set").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_slices(batch):
+                keys = np.concatenate([_lower_half(s) for s in shingle_sets(part["_text"])])
+                yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view(np.int64))})
+
+    counted = (docs.join(F.broadcast(sample), "doc_id").select("_text").mapInArrow(post, "key long")   # about SAMPLE rows
+                   .groupBy("key").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= FREQUENT).toArrow())
+    found = np.empty(counted.num_rows, _COUNTED)
+    found["key"], found["df"] = counted["key"].to_numpy().view(np.uint64), counted["df"].to_numpy()
+    return np.sort(found, order="key")
+
+
+def _places_in(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``keys`` stand among ``sorted_keys``, and which of them do."""
+    if not len(sorted_keys):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == keys
+
+
+def _post(buckets: int, frequent: np.ndarray) -> Callable:
+    """Postings of the smaller half of each set; a set is posted once per task.
+
+    They are dealt out by shingle, and those of frequent shingles by class, to buckets of their own.
+    """
 
     def flush(sets: list[np.ndarray], names: list[int], sizes: list[int]) -> pa.RecordBatch:
         hashes = np.concatenate(sets)
         place = np.repeat(np.arange(len(sets), dtype=np.uint64), [len(s) for s in sets])
         header = np.array(list(zip(names, sizes, strict=True)), np.int64)
         parts = []
-        for bucket, rows in _dealt((hashes & _PLACES) % np.uint64(buckets), (hashes >> _LOW << _LOW) | place):
+        by_class = buckets + header[place.astype(np.int64), 0] % buckets
+        dealt = np.where(_places_in(frequent["key"], hashes)[1], by_class, ((hashes & _PLACES) % np.uint64(buckets)).astype(np.int64))
+        for bucket, rows in _dealt(dealt, (hashes >> _LOW << _LOW) | place):
             starts, lengths = _runs(rows & _PLACES)
             own = header[(rows[starts] & _PLACES).astype(np.int64)]
             rows = (rows >> _LOW << _LOW) | np.repeat(np.arange(len(starts), dtype=np.uint64), lengths)
@@ -97,7 +141,7 @@ def _post(buckets: int) -> Callable:
                     if not len(shingles) or name in seen:
                         continue
                     seen.add(name)
-                    sets.append(shingles[:(len(shingles) + 1) // 2].copy())
+                    sets.append(_lower_half(shingles).copy())
                     names.append(name)
                     sizes.append(len(shingles))
                     waiting += len(sets[-1])
@@ -110,8 +154,11 @@ def _post(buckets: int) -> Callable:
     return post
 
 
-def _shared_postings(buckets: int) -> Callable:
-    """From the inverted lists of a bucket, those with two classes or more, dealt out by class."""
+def _shared_postings(buckets: int, frequent: np.ndarray) -> Callable:
+    """From the inverted lists of a bucket, those with two classes or more, dealt out by class.
+
+    Frequent shingles count as more common than all others, in the order of the sample.
+    """
 
     def share(group: pa.Table) -> pa.Table:
         number, headers, postings, first = group["bucket"][0].as_py(), [], [], 0
@@ -128,6 +175,8 @@ def _shared_postings(buckets: int) -> Callable:
         rows = np.unique(rows)
         starts, lengths = _runs(rows >> _LOW)
         df = np.repeat(lengths, lengths)
+        if number >= buckets:
+            number, df = int(_PLACES), (1 << 31) + frequent["df"][_places_in(frequent["key"] >> _LOW, rows >> _LOW)[0]].astype(np.int64)
         rows, df = rows[df > 1], df[df > 1]
         own = header[once[(rows & _PLACES).astype(np.int64)]]
         shared = np.empty(len(rows), _SHARED)
@@ -139,7 +188,7 @@ def _shared_postings(buckets: int) -> Callable:
 
 
 def _rare_postings(buckets: int) -> Callable:
-    """The rarest shared postings of each class that shares enough, dealt out by shingle."""
+    """The rarest shared postings of each class that shares enough, dealt out like the first ones."""
 
     def rare(group: pa.Table) -> pa.Table:
         rows = np.concatenate([np.frombuffer(c.as_py(), _SHARED) for c in group["rows"]])
@@ -151,29 +200,56 @@ def _rare_postings(buckets: int) -> Callable:
         posted = np.empty(len(rows), _POSTED)
         posted["key"], posted["set"] = rows["key"], rows["set"]
         mixed = (posted["key"] >> np.uint64(26)) ^ posted["key"]
-        return pa.Table.from_batches([_packed([(b, r.tobytes()) for b, r in _dealt(mixed % np.uint64(buckets), posted)])])
+        dealt = np.where(posted["key"] & _PLACES == _PLACES, buckets + posted["set"] % buckets,
+                         (mixed % np.uint64(buckets)).astype(np.int64))
+        return pa.Table.from_batches([_packed([(b, r.tobytes()) for b, r in _dealt(dealt, posted)])])
 
     return rare
 
 
-def _groups(group: pa.Table) -> pa.Table:
-    """The classes of each list of two or more, with the smallest of them as their centre."""
-    rows = np.concatenate([np.frombuffer(c.as_py(), _POSTED) for c in group["rows"]])
-    rows = rows[np.lexsort((rows["set"], rows["key"]))]
-    starts, lengths = _runs(rows["key"])
-    pairs = np.stack([np.repeat(rows["set"][starts], lengths), rows["set"]], axis=1)[np.repeat(lengths, lengths) > 1]
-    pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
-    return pa.table({"centre": pa.array(pairs[:, 0], pa.int64()), "set": pa.array(pairs[:, 1], pa.int64())})
+def _least_posted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest class of each shingle, per batch."""
+    for batch in batches:
+        for content in batch["rows"]:
+            rows = np.frombuffer(content.as_py(), _POSTED)
+            rows = rows[np.lexsort((rows["set"], rows["key"]))]
+            rows = rows[_runs(rows["key"])[0]]
+            yield pa.RecordBatch.from_pydict({"key": pa.array(rows["key"].view(np.int64)), "set": pa.array(rows["set"])})
+
+
+def _groups(buckets: int, centres: np.ndarray) -> Callable:
+    """The classes of each list of two or more, with the smallest of them as their centre.
+
+    ``centres`` holds those of frequent shingles, whose lists are spread over many buckets.
+    """
+
+    def group_lists(group: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.frombuffer(c.as_py(), _POSTED) for c in group["rows"]])
+        if group["bucket"][0].as_py() >= buckets:
+            pairs = np.stack([centres["set"][_places_in(centres["key"], rows["key"])[0]], rows["set"]], axis=1)
+        else:
+            rows = rows[np.lexsort((rows["set"], rows["key"]))]
+            starts, lengths = _runs(rows["key"])
+            pairs = np.stack([np.repeat(rows["set"][starts], lengths), rows["set"]], axis=1)[np.repeat(lengths, lengths) > 1]
+        pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
+        return pa.table({"centre": pa.array(pairs[:, 0], pa.int64()), "set": pa.array(pairs[:, 1], pa.int64())})
+
+    return group_lists
 
 
-def candidate_groups(docs: DataFrame, shingles: int) -> DataFrame:
+def candidate_groups(docs: DataFrame, shingles: int, frequent: np.ndarray) -> DataFrame:
     """``centre, set``: groups of classes such that two similar classes share a group."""
     buckets = max(1, -(-shingles // (2 * POSTINGS_PER_BUCKET)))
     packed = "bucket int, rows binary"
-    lists = docs.mapInArrow(_post(buckets), packed)
-    shared = lists.groupBy("bucket").applyInArrow(_shared_postings(buckets), packed)
-    rare = shared.groupBy("bucket").applyInArrow(_rare_postings(buckets), packed)
-    return rare.groupBy("bucket").applyInArrow(_groups, "centre long, set long").distinct()
+    lists = docs.mapInArrow(_post(buckets, frequent), packed)
+    shared = lists.groupBy("bucket").applyInArrow(_shared_postings(buckets, frequent), packed)
+    rare = cut_lineage(shared.groupBy("bucket").applyInArrow(_rare_postings(buckets), packed))
+    least = (rare.where(F.col("bucket") >= buckets).mapInArrow(_least_posted, "key long, set long")
+                 .groupBy("key").agg(F.min("set").alias("set")).toArrow())   # a row per frequent shingle
+    centres = np.empty(least.num_rows, _POSTED)
+    centres["key"], centres["set"] = least["key"].to_numpy().view(np.uint64), least["set"].to_numpy()
+    centres = np.sort(centres, order="key")
+    return rare.groupBy("bucket").applyInArrow(_groups(buckets, centres), "centre long, set long").distinct()
 
 
 def divide_skip(query: np.ndarray, keys: np.ndarray, starts: np.ndarray, owners: np.ndarray,
@@ -250,7 +326,7 @@ def _search(group: pa.Table) -> pa.Table:
 def similar_classes(docs: DataFrame, measured: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all similar classes; ``measured`` comes from :func:`measure_sets`."""
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = cut_lineage(candidate_groups(docs, total))
+    groups = cut_lineage(candidate_groups(docs, total, frequent_shingles(docs, measured)))
     wanted = groups.select("set").distinct()
     shown = cut_lineage(measured.where("n_shingles > 0").join(wanted, "set", "left_semi")
                         .groupBy("set").agg(F.min("doc_id").alias("doc_id")))
