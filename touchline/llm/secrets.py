@@ -3,8 +3,10 @@
 Assignments, access keys and long hexadecimal strings are found by their form.
 Any other long string of letters and digits is a candidate. Its encoding
 (hexadecimal, base 32, base 36 or base 64) is inferred from its characters,
-which turns it into numbers, and three tests ask whether these look drawn at
-random: chi-squared for a uniform alphabet, runs above and below the middle,
+which turns it into numbers. If the whole fits none, as with ``key-`` before a
+key in small letters, its parts between other characters are taken. Three tests
+ask whether the numbers look drawn at random: chi-squared for a uniform
+alphabet, runs above and below the middle,
 and serial correlation. Long strings give the tests more power than short
 ones, so the false discovery rate of "not random" is controlled within each
 class of lengths over the whole corpus. Candidates that no test turns down
@@ -28,6 +30,8 @@ ASSIGNMENT = _NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_STRING = r"[0-9a-f]{16,}"  # a run is matched whole, so short runs need no match of their own
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+PART = r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]"   # begins a part with both digits and letters
+LEAST_PART = 16   # characters of a candidate's parts that the tests need
 LENGTH_CLASSES = (20, 32, 48, 80)   # smallest length of each class
 FALSE_DISCOVERY_RATE = 0.05
 
@@ -50,10 +54,28 @@ def _encoded(value: Column) -> Column:
 
     forms = [form("0-9a-f", ("0-9", "a-f"), _HEX), form("0-9A-F", ("0-9", "A-F"), _HEX, F.lower(bare)),
              form("A-Z2-7", ("2-7", "A-Z"), _BASE32), form("0-9a-z", ("0-9", "a-z"), _BASE36),
+             form("0-9A-Z", ("0-9", "A-Z"), _BASE36, F.lower(bare)),
              form("A-Za-z0-9+/", ("0-9", "a-z", "A-Z"), _BASE64)]
     return F.coalesce(*(F.when(fits, code) for fits, code in forms))
 
 
+def _testable(spans: Column) -> Column:
+    """The spans, with those that fit no encoding replaced by their parts of digits and letters.
+
+    Parts too short to be tested alone are tested together, as one span of the
+    whole candidate. Words and numbers, as in ``annual-report-of-2021``, are no such parts.
+    """
+
+    def parts(s: Column) -> Column:
+        long = F.transform(matches(s["value"], PART + f"{{{LEAST_PART},}}"), lambda p: F.struct(
+            (s["start"] + p["start"]).alias("start"), (s["start"] + p["end"]).alias("end"), p["value"].alias("value")))
+        short = F.array_join(F.regexp_extract_all(s["value"], F.lit(PART + "+"), F.lit(0)), "")
+        together = F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"), short.alias("value")))
+        return F.when(F.size(long) > 0, long).otherwise(F.filter(together, lambda t: F.char_length(t["value"]) >= LEAST_PART))
+
+    return F.flatten(F.transform(spans, lambda s: F.when(_encoded(s["value"]).isNotNull(), F.array(s)).otherwise(parts(s))))
+
+
 def _upper_tail(z: Column) -> Column:
     """Probability that a standard normal variate exceeds ``z``, by a logistic approximation."""
     held = F.least(F.greatest(z, F.lit(-8.0)), F.lit(8.0))
@@ -157,7 +179,7 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
         F.exists(F.col(k), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])) for k in known))
     scanned = cut_lineage(scanned.select(
         "doc_id", *(F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in known),
-        randomness(F.filter("_long", apart)).alias("_candidates")))
+        randomness(_testable(F.filter("_long", apart))).alias("_candidates")))
     limits = discovery_limits(scanned, rate).collect()  # one row per class of lengths
     rejected = lambda s: reduce(Column.__or__, (
         (_length_class(s) == row["length"]) & (_step(s["p"]) >= row["limit"]) for row in limits), F.lit(False))
