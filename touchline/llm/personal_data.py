@@ -8,7 +8,9 @@ such as the number of digits or a valid check digit. Dynamic programming
 chooses the boundaries and kinds of all segments together.
 
 The field is trained on regions of the corpus itself, at most
-``TRAINING_REGIONS`` of them, labelled by the fixed forms. Each is also shown
+``TRAINING_REGIONS`` of them, labelled by the fixed forms. Half may hold none, and
+each form has an equal share of the others, so that years and prices cannot
+crowd out personal data where it is rare. Each region is also shown
 rewritten (a phone number without its plus sign, a card number in groups), so
 that the field learns what the forms miss.
 """
@@ -19,10 +21,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import nsmallest
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import in_slices
@@ -197,13 +201,23 @@ def _rewritten(region: str, gold: list[Span]) -> Iterator[tuple[str, list[Span]]
 def train_field(docs: DataFrame) -> SpanField | None:
     """A field trained on a fixed choice of regions from ``_text``."""
 
+    most = [TRAINING_REGIONS // 2 // len(KINDS)] * len(KINDS) + [TRAINING_REGIONS // 2]   # the last is for regions of no kind
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn: list[set[tuple[int, str]]] = [set() for _ in most]
         for batch in batches:
-            found = {r for text in batch["_text"].to_pylist() for _, r in regions(text) if len(r) <= 80}
-            yield pa.RecordBatch.from_pydict({"region": pa.array(sorted(found), pa.string())})
-
-    chosen = (docs.where(F.col("_text").rlike("[0-9@]")).select("_text").mapInArrow(collect, "region string")
-                  .distinct().orderBy(F.xxhash64("region"), "region").limit(TRAINING_REGIONS).collect())
+            for region in {r for text in batch["_text"].to_pylist() for _, r in regions(text) if len(r) <= 80}:
+                for kind in {kind for _, kind, _ in fixed_forms(region)} or {len(KINDS)}:
+                    drawn[kind].add((crc32(region.encode()), region))
+            drawn = [set(nsmallest(n, own)) for n, own in zip(most, drawn, strict=True)]
+        rows = [(kind, *place) for kind, own in enumerate(drawn) for place in own]
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.string()))],
+                                         names=["kind", "place", "region"])
+
+    first = F.row_number().over(Window.partitionBy("kind").orderBy("place", "region"))
+    chosen = (docs.where(F.col("_text").rlike("[0-9@]")).select("_text").mapInArrow(collect, "kind int, place long, region string")
+                  .distinct().withColumn("n", first).where(F.col("n") <= F.element_at(F.array(*map(F.lit, most)), F.col("kind") + 1))
+                  .select("region").distinct().orderBy("region").collect())
     return SpanField.train([example for (region,) in chosen for example in _rewritten(region, fixed_forms(region))])
 
 
