@@ -4,8 +4,8 @@ Every source gets a target number of words. A source passes through the mix in
 whole epochs first; what is left of its target is drawn from its documents by
 the Efraimidis-Spirakis scheme: each document draws an exponential variate
 divided by its quality weight, and the documents with the smallest draws enter
-until their words reach the budget. The document at the edge enters with its
-first words only, so a source meets its target to the word.
+until their words reach the budget. The document at the edge enters whole or not
+at all, whichever brings the source nearer to its target.
 
 No source is ever sorted as a whole. Draws are cut into bins of about
 ``ROWS_PER_BIN`` documents, the bins' words are summed, and only the bin in
@@ -117,7 +117,7 @@ def take_words(drawn: DataFrame, edges: DataFrame) -> DataFrame:
                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     left = F.col("_budget") - F.col("_before") - (F.sum("size").over(order) - F.col("size"))
     at_edge = placed.where("_b = _edge").withColumn(
-        "taken", whole + F.greatest(F.lit(0), F.least(left, F.col("size"))))
+        "taken", whole + F.when((left > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0))
     return inside.unionByName(at_edge)
 
 
@@ -144,31 +144,13 @@ def mix_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return take_words(drawn, edges).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def _first_words(text: Column, words: Column) -> Column:
-    """The text up to the end of its ``words``-th word."""
-    length = lambda parts: F.aggregate(F.slice(parts, F.lit(1), words), F.lit(0), lambda n, x: n + F.char_length(x))
-    return F.substring(text, F.lit(1), length(F.split(text, _WORD, -1))
-                       + length(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))))
-
-
 def mixed_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it was taken, the last time perhaps cut short.
-
-    Columns stay as they are, but a cut document's ``n_chars`` is that of its
-    new text.
-    """
+    """The mix itself: the rows of ``docs``, unchanged, each as often as it was taken."""
     _, edges = _planned(docs, labels)
     rows = take_words(draw_documents(_measured(docs, F.struct("*").alias("_row")), labels), edges)
-    size, taken = F.col("size").cast("int"), F.col("taken").cast("int")
-    rest = F.when(size > 0, taken % size).otherwise(0)
-    passes = F.array_repeat(size, F.when(size > 0, F.floor(taken / size)).otherwise(0).cast("int"))
-    pieces = rows.where("taken > 0").select("_row", "size", F.explode(
-        F.when(rest > 0, F.concat(passes, F.array(rest))).otherwise(passes)).alias("_words"))
-    cut = F.col("_words") < F.col("size")
-    text = F.when(cut, _first_words(F.col("_row.text"), F.col("_words"))).otherwise(F.col("_row.text"))
-    made = {"text": text, "n_chars": F.when(cut, F.char_length(text)).otherwise(F.col("_row")["n_chars"])
-            if "n_chars" in docs.columns else None}
-    return pieces.select(*(made[c].alias(c) if c in made else F.col("_row")[c].alias(c) for c in docs.columns))
+    passes = F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))
+    return (rows.where("taken > 0").select("_row", F.explode(passes))
+                .select(*(F.col("_row")[c].alias(c) for c in docs.columns)))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
