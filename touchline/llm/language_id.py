@@ -166,15 +166,20 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def with_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language can be told, unchanged: those without text or letters go.
 
-    An ambiguous text stays, since it is in one of the known languages.
+    An ambiguous text stays, since it is in one of the known languages. If no
+    document to learn from has a language, every text with a letter stays.
     """
     model = learn_languages(_labelled(docs))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_slices(batch, "text"):
-                names, _, _ = model.predict(part["text"])
-                yield part.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+                if model.languages:
+                    names, _, _ = model.predict(part["text"])
+                    known = [n != UNDETERMINED for n in names]
+                else:
+                    known = _has_letter(part["text"])
+                yield part.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
