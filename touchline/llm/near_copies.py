@@ -49,7 +49,9 @@ _COUNTED = np.dtype([("key", "u8"), ("df", "u4")])
 
 
 def _dealt(buckets: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """``rows`` by bucket."""
+    """``rows`` by bucket; nothing without rows."""
+    if not len(rows):
+        return
     order = np.argsort(buckets, kind="stable")
     found, starts = np.unique(buckets[order], return_index=True)
     for bucket, part in zip(found.tolist(), np.split(rows[order], starts[1:]), strict=True):
