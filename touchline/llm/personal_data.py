@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import nsmallest
+from itertools import accumulate, chain
 from zlib import crc32
 
 import numpy as np
@@ -36,6 +38,7 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_ATOMS = 18
 TRAINING_REGIONS = 500
 MARGIN = 1.0   # log-odds by which a span must beat plain text
+ATOMS_AT_ONCE = 512   # of a long region, whose segments are measured together
 _EPOCHS, _RATE, _DECAY = 30, 1.0, 1e-3
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
@@ -57,7 +60,7 @@ def check_digit(digits: str) -> bool:
 
 
 def _bytes_each(address: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in address.split("."))
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in address.split(".")))
 
 
 def _addresses(text: str) -> Iterator[Span]:
@@ -109,15 +112,27 @@ def _features(text: str, before: str, after: str) -> list[float]:
             any(c not in "+().- " for c in text if not c.isalnum()), other > n]
 
 
+def _bounds(region: str) -> np.ndarray:
+    """Where the atoms of a region begin and end."""
+    return np.fromiter(chain([0], (m.end() for m in _ATOM.finditer(region))), np.int64)
+
+
+def _measured(region: str, bounds: np.ndarray, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last atom of every segment that ends after atoms ``start`` to ``end``, in order of ends, and their features."""
+    own = bounds[max(0, start - MAX_ATOMS):end + 1].tolist()
+    skipped = max(0, start - MAX_ATOMS)
+    pairs = [(i, j) for j in range(start + 1 - skipped, len(own)) for i in range(max(0, j - MAX_ATOMS), j)
+             if j - i == 1 or not (region[own[i]].isspace() or region[own[j] - 1].isspace())]
+    features = [_features(region[own[i]:own[j]], region[own[i] - 1:own[i]], region[own[j]:own[j] + 1]) for i, j in pairs]
+    first, last = np.array(pairs).T + skipped
+    return first, last, np.array(features, float)
+
+
 @lru_cache(maxsize=20_000)
 def _segments(region: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bounds of the atoms, first and last atom of every segment, and the segments' features."""
-    bounds = [0, *(m.end() for m in _ATOM.finditer(region))]
-    pairs = [(i, j) for j in range(1, len(bounds)) for i in range(max(0, j - MAX_ATOMS), j)
-             if j - i == 1 or not (region[bounds[i]].isspace() or region[bounds[j] - 1].isspace())]
-    features = [_features(region[bounds[i]:bounds[j]], region[bounds[i] - 1:bounds[i]], region[bounds[j]:bounds[j] + 1]) for i, j in pairs]
-    first, last = np.array(pairs).T
-    return np.array(bounds), first, last, np.array(features, float)
+    """Bounds of the atoms of a short region, and all its segments as in :func:`_measured`."""
+    bounds = _bounds(region)
+    return bounds, *_measured(region, bounds, 0, len(bounds) - 1)
 
 
 class SpanField:
@@ -167,23 +182,40 @@ class SpanField:
         return field
 
     def spans(self, region: str) -> list[Span]:
-        """The best segmentation's spans of interest."""
-        bounds, first, last, features = _segments(region)
-        scores, n = self._scores(first, last, features), len(bounds) - 1
-        scores[:, :-1] -= MARGIN
-        kind, top = scores.argmax(axis=1), scores.max(axis=1)
-        best, chosen = [0.0] * (n + 1), [0] * (n + 1)
-        order = np.searchsorted(last, np.arange(1, n + 2))   # segments are in order of their ends
-        for j in range(1, n + 1):
-            own = range(order[j - 1], order[j])
-            chosen[j] = max(own, key=lambda s: best[first[s]] + top[s])
-            best[j] = best[first[chosen[j]]] + top[chosen[j]]
+        """The best segmentation's spans of interest.
+
+        A long region is measured ``ATOMS_AT_ONCE`` atoms at a time, so that memory
+        holds three numbers per atom and not the features of every segment.
+        """
+        if len(region) <= ATOMS_AT_ONCE:
+            bounds, *whole = _segments(region)
+            n, blocks = len(bounds) - 1, iter([whole])
+        else:
+            bounds = _bounds(region)
+            n = len(bounds) - 1
+            blocks = (_measured(region, bounds, at, min(n, at + ATOMS_AT_ONCE)) for at in range(0, n, ATOMS_AT_ONCE))
+        best, back, kinds = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int8)
+        for first, last, features in blocks:
+            scores = self._scores(first, last, features)
+            scores[:, :-1] -= MARGIN
+            kind, top = scores.argmax(axis=1), scores.max(axis=1).tolist()
+            start = max(0, int(last[0]) - MAX_ATOMS)
+            so_far = best[start:last[-1] + 1].tolist()
+            ends, begins = last.tolist(), first.tolist()
+            segment = 0
+            while segment < len(ends):
+                j, chosen, value = ends[segment], segment, -np.inf
+                while segment < len(ends) and ends[segment] == j:
+                    if (new := so_far[begins[segment] - start] + top[segment]) > value:
+                        chosen, value = segment, new
+                    segment += 1
+                so_far[j - start] = best[j] = value
+                back[j], kinds[j] = begins[chosen], kind[chosen]
         found, j = [], n
         while j:
-            segment = chosen[j]
-            if kind[segment] < len(KINDS):
-                found.append((int(bounds[first[segment]]), int(kind[segment]), int(bounds[j])))
-            j = int(first[segment])
+            if kinds[j] < len(KINDS):
+                found.append((int(bounds[back[j]]), int(kinds[j]), int(bounds[j])))
+            j = int(back[j])
         return found[::-1]
 
 
@@ -225,10 +257,12 @@ def find_spans(text: str, field: SpanField | None) -> tuple[list[Span], list[Spa
     """Spans of fixed form, and those that only the field finds."""
     known, more = fixed_forms(text), []
     if field is not None and ("@" in text or _DIGIT.search(text)):
-        taken = np.array([(a, b) for a, _, b in known]).reshape(-1, 2)
+        starts = [a for a, _, _ in known]
+        reach = list(accumulate((b for _, _, b in known), max))   # the furthest end so far
         for start, region in regions(text):
             for a, kind, b in field.spans(region):
-                if not ((taken[:, 0] < start + b) & (start + a < taken[:, 1])).any():
+                before = bisect_left(starts, start + b)
+                if not before or reach[before - 1] <= start + a:
                     more.append((start + a, kind, start + b))
     return known, more
 
