@@ -10,6 +10,7 @@ from tests.helpers import leads_frame
 from touchline.functions.dates import parse_crm_created, parse_dayfirst
 from touchline.plans import publish as publishing
 from touchline.schema import LEAD_SCHEMA
+from touchline.sources import warehouse
 from touchline.sources.traffic import with_valid_dates
 from touchline.sources.uploads import read_csv_upload
 from touchline.sources.warehouse import LeadTable
@@ -23,7 +24,7 @@ def test_a_stop_during_the_final_write_loses_no_rows(spark, scratch, monkeypatch
     table.overwrite_partitions(leads_frame(spark, [{"Mobile": "9000000001", "Date": DAY}, {"Mobile": "9000000002", "Date": DAY}]))
 
     def stop(*_):
-        table.reset()   # as if the old partition were gone and the new one not there yet
+        leads_frame(spark, []).write.mode("overwrite").partitionBy("Year", "Month").parquet(table.path)   # the old partition is gone
         raise RuntimeError("stopped")
 
     batch = leads_frame(spark, [{"Mobile": "9000000003", "Date": DAY}])
@@ -36,6 +37,32 @@ def test_a_stop_during_the_final_write_loses_no_rows(spark, scratch, monkeypatch
     assert table.read().count() == 3
 
 
+@pytest.mark.parametrize("replace", ["overwrite", "reset", "stopped overwrite"])
+def test_a_replaced_table_stays_replaced_after_a_stopped_publish(spark, scratch, monkeypatch, replace):
+    table = LeadTable(spark, f"{scratch}/leads")
+    batch = lambda mobile: leads_frame(spark, [{"Mobile": mobile, "Date": DAY}])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    publishing.publish(spark, batch("9000000001"), table)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(publishing, "apply_rewrite", stop)
+        publishing.publish(spark, batch("9000000002"), table)
+    if replace == "reset":
+        table.reset()
+        assert table.read().count() == 0
+    elif replace == "overwrite":
+        publishing.overwrite(spark, batch("9000000003"), table)
+    else:
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(warehouse, "replace_with", stop)
+            publishing.overwrite(spark, batch("9000000003"), table)
+    result = publishing.publish(spark, batch("9000000004"), table)
+    kept = {"9000000004"} if replace == "reset" else {"9000000003", "9000000004"}
+    assert {r.Mobile for r in table.read().collect()} == kept and result.total_rows == len(kept)
+
+
 def test_publish_to_a_table_without_status(spark, scratch):
     schema = T.StructType([f for f in LEAD_SCHEMA.fields if f.name != "Status"])
     table = LeadTable(spark, f"{scratch}/plain", schema)

@@ -41,11 +41,16 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 def stage_rewrite(spark: SparkSession, rows: DataFrame, path: str) -> str:
     """Write the rows that shall replace partitions of the table at ``path`` beside it; returns their folder."""
-    folder = f"{path.rstrip('/')}.rewrites/{uuid.uuid4().hex}"
+    folder = new_rewrite(path)
     rows.write.parquet(f"{folder}/rows")
     return folder
 
 
+def new_rewrite(path: str) -> str:
+    """A folder beside the table at ``path`` that no other run uses."""
+    return f"{path.rstrip('/')}.rewrites/{uuid.uuid4().hex}"
+
+
 def apply_rewrite(spark: SparkSession, folder: str, path: str, partition_by: Sequence[str], schema: T.StructType) -> None:
     """Replace the partitions that the staged rows hold, each written as a few files."""
     (spark.read.parquet(f"{folder}/rows").select(*schema.fieldNames()).hint("rebalance", *partition_by)
@@ -55,21 +60,41 @@ def apply_rewrite(spark: SparkSession, folder: str, path: str, partition_by: Seq
 def finish_rewrites(spark: SparkSession, path: str, partition_by: Sequence[str], schema: T.StructType) -> int:
     """Apply complete rewrites that an earlier run staged but didn't finish; returns how many.
 
-    Their folders stay, marked as applied: only the run that made a folder removes it.
+    A staged replacement of the whole table is among them and comes first: it makes
+    older rewrites void. Their folders stay, marked as applied: only the run that made a folder removes it.
     """
-    fs, waiting = _fs_and_path(spark, f"{path.rstrip('/')}.rewrites")
-    if not fs.exists(waiting):
-        return 0
     done = 0
-    for status in sorted(fs.listStatus(waiting), key=lambda s: s.getModificationTime()):
-        folder = status.getPath().toString()
-        if path_exists(spark, f"{folder}/rows/_SUCCESS") and not path_exists(spark, f"{folder}/applied"):
+    for folder in pending_rewrites(spark, path):
+        if path_exists(spark, f"{folder}/whole"):
+            replace_with(spark, folder, path, partition_by, schema)
+        else:
             apply_rewrite(spark, folder, path, partition_by, schema)
-            fs.create(_fs_and_path(spark, f"{folder}/applied")[1]).close()
-            done += 1
+        mark_applied(spark, folder)
+        done += 1
     return done
 
 
+def pending_rewrites(spark: SparkSession, path: str) -> list[str]:
+    """Folders of complete rewrites that were never applied, oldest first."""
+    fs, waiting = _fs_and_path(spark, f"{path.rstrip('/')}.rewrites")
+    if not fs.exists(waiting):
+        return []
+    folders = [s.getPath().toString() for s in sorted(fs.listStatus(waiting), key=lambda s: s.getModificationTime())]
+    return [f for f in folders if path_exists(spark, f"{f}/rows/_SUCCESS") and not path_exists(spark, f"{f}/applied")]
+
+
+def mark_applied(spark: SparkSession, folder: str) -> None:
+    """From now on nobody applies this rewrite again."""
+    fs, mark = _fs_and_path(spark, f"{folder}/applied")
+    fs.create(mark).close()
+
+
+def replace_with(spark: SparkSession, folder: str, path: str, partition_by: Sequence[str], schema: T.StructType) -> None:
+    """Make the staged rows the whole table."""
+    (spark.read.schema(schema).parquet(f"{folder}/rows").select(*schema.fieldNames()).hint("rebalance", *partition_by)
+          .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
+
+
 class LeadTable:
     """One stored lead table at ``path`` with a fixed schema."""
 
@@ -89,16 +114,16 @@ class LeadTable:
         return path_exists(self.spark, self.path)
 
     def ensure(self) -> bool:
-        """Create the table empty if absent, else finish what a stopped run left undone. Returns created."""
-        if self.exists():
-            finish_rewrites(self.spark, self.path, self.partition_by, self.schema)
-            return False
-        self._write_empty()
-        return True
+        """Create the table empty if absent, then finish what a stopped run left undone. Returns created."""
+        created = not self.exists()
+        if created:
+            self._write_empty()
+        finish_rewrites(self.spark, self.path, self.partition_by, self.schema)
+        return created
 
     def reset(self) -> None:
         """Replace the table's contents with no rows, keeping its fixed schema and partitioning."""
-        self._write_empty()
+        self.replace_all(self.spark.createDataFrame([], self.schema))
 
     def _write_empty(self) -> None:
         empty = self.spark.createDataFrame([], self.schema)
@@ -134,22 +159,22 @@ class LeadTable:
         (rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(self.path))
 
-    def replace_all(self, rows: DataFrame, staged: bool = False) -> None:
-        """Replace the whole table with ``rows``.
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table with ``rows``, which may come from this very table.
 
-        Unless ``staged`` says the rows already come from a staging copy, they
-        are staged first: a frame derived from this very table would otherwise
-        lose its input when the overwrite clears the folder.
+        The rows are written beside the table first, and rewrites that stopped runs
+        left behind become void, so that none of them brings old rows back. If this
+        run stops too, the next one replaces the table from the staged rows.
         """
-        if staged:
-            self._write_all(rows)
-            return
-        with Staging(self.spark, "replace") as staging:
-            self._write_all(staging.write(rows.select(*self.columns), "rows", self.schema))
-
-    def _write_all(self, rows: DataFrame) -> None:
-        (rows.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite")
-             .option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(self.path))
+        void = pending_rewrites(self.spark, self.path)
+        folder = new_rewrite(self.path)
+        fs, whole = _fs_and_path(self.spark, f"{folder}/whole")
+        fs.create(whole).close()   # before the rows: once they are complete, they count as the whole table
+        rows.select(*self.columns).write.parquet(f"{folder}/rows")
+        for old in void:
+            mark_applied(self.spark, old)
+        replace_with(self.spark, folder, self.path, self.partition_by, self.schema)
+        remove_own_path(self.spark, folder)
 
 
 class Staging:
