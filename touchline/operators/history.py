@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.labels import transition_label
 from touchline.functions.ranks import MERGE_STATUS_RANKS, status_rank
 from touchline.operators.keep_first import keep_first
+from touchline.operators.reports import CONVERTED
 from touchline.schema import MERGE_KEYS
 
 
@@ -44,6 +45,45 @@ def upsert_steps(batches: DataFrame, run: str = "run_id") -> DataFrame:
     return judged.withColumn("_changed", F.coalesce(changed, F.lit(False)))
 
 
+def status_periods(batches: DataFrame, run: str = "run_id", at: str = "published_at") -> DataFrame:
+    """Every stored key's unbroken periods of one status, each with the runs and times that began and ended it.
+
+    A batch row that loses, or wins with the same status, neither begins nor ends
+    a period. ``to_run`` and ``valid_to`` are null while a status holds.
+    """
+    published = batches.groupBy(run).agg(F.max(at).alias("valid_from"))   # a row per run
+    begins = F.col("_inserted") | (F.col("_won") & ~F.col("_old_status").eqNullSafe(F.col("_new_status")))
+    begun = upsert_steps(batches, run).where(begins).join(published, run)
+    following = Window.partitionBy(*MERGE_KEYS).orderBy(run)
+    return begun.select(*MERGE_KEYS, "Status", F.col(run).alias("from_run"), F.lead(run).over(following).alias("to_run"),
+                        "valid_from", F.lead("valid_from").over(following).alias("valid_to"))
+
+
+def status_as_of(periods: DataFrame, when: Column) -> DataFrame:
+    """The status that every key stored by then had at the time ``when``: its last period that had begun."""
+    holds = (F.col("valid_from") <= when) & (F.col("valid_to").isNull() | (F.col("valid_to") > when))
+    return periods.where(holds).select(*MERGE_KEYS, "Status", "valid_from")
+
+
+def conversion_curves(batches: DataFrame, run: str = "run_id", at: str = "published_at") -> DataFrame:
+    """Per source and number of days: leads at risk, conversions, and the share converted by then.
+
+    This is the product-limit estimate: a lead without a conversion counts until the
+    day it was last published, so leads still open neither drop out nor count as lost.
+    Leads are first reduced to counts per source and duration.
+    """
+    converted = F.to_date(F.min(F.when(F.col("Status") == CONVERTED, F.col(at))))
+    leads = batches.groupBy(*MERGE_KEYS).agg(
+        F.min("Date").alias("start"), F.min(F.struct(run, "Final_Source")).getField("Final_Source").alias("Final_Source"),
+        converted.alias("converted"), F.to_date(F.max(at)).alias("seen"))
+    days = F.greatest(F.date_diff(F.coalesce("converted", "seen"), "start"), F.lit(0)).alias("days")
+    counts = leads.groupBy("Final_Source", days).agg(F.count(F.lit(1)).alias("_leads"), F.count("converted").alias("conversions"))
+    by_days = Window.partitionBy("Final_Source").orderBy("days")
+    at_risk = counts.withColumn("at_risk", F.sum("_leads").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+    stay = F.product(1 - F.col("conversions") / F.col("at_risk")).over(by_days)
+    return at_risk.where("conversions > 0").select("Final_Source", "days", "at_risk", "conversions", (1 - stay).alias("converted_share"))
+
+
 def status_drift(batches: DataFrame, run: str = "run_id") -> DataFrame:
     """Per key its first and last stored status, and how often upserts changed it to a higher, lower or equal rank."""
     before, changed = F.col("_met._rank"), F.col("_changed")

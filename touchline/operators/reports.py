@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.numbering import number_rows
@@ -26,6 +26,8 @@ FACET_COLUMNS: tuple[str, ...] = ("Final_Source", "Source_Medium", "Operating_Sy
 
 KPI_COLUMNS: tuple[str, ...] = ("total_leads", "total_conversions", "conversion_rate", "not_found_count")
 
+KPI_COUNTS: tuple[str, ...] = ("total_leads", "total_conversions", "not_found_count")
+
 
 @dataclass(frozen=True)
 class LeadFilter:
@@ -90,6 +92,42 @@ def lead_kpis(leads: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
                          "not_found_count")
 
 
+def converted_percent() -> Column:
+    """The share of leads that converted, in percent, divided before it is multiplied; 0 without leads."""
+    share = F.col("total_conversions") / F.col("total_leads") * F.lit(100.0)
+    return F.when(F.col("total_leads") > 0, share).otherwise(F.lit(0.0))
+
+
+def kpis_for_ranges(leads: DataFrame) -> DataFrame:
+    """The four KPIs for every range between two days that have leads.
+
+    Distinct leads of single days can't be added up. But a number counts in a range
+    exactly once as the first of its dates there: the one whose previous date lies
+    before the range. So numbers are counted per pair of previous and own date, and
+    summed up over previous dates, then over own dates. From the pairs on, the work
+    depends on the number of days alone.
+    """
+    status = F.col("Status")
+    counted = F.array(F.lit("total_leads"), F.when(status == CONVERTED, "total_conversions"), F.when(status == NOT_FOUND, "not_found_count"))
+    rows = leads.where("Mobile IS NOT NULL AND Date IS NOT NULL").select("Mobile", "Date", F.explode(F.array_compact(counted)).alias("kpi")).distinct()
+    dates = Window.partitionBy("kpi", "Mobile").orderBy("Date")
+    pairs = (rows.withColumn("before", F.lag("Date").over(dates)).groupBy("kpi", "before", "Date").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("before", "Date").pivot("kpi", list(KPI_COUNTS)).agg(F.sum("n")))
+    days = leads.where("Mobile IS NOT NULL").select("Date").where("Date IS NOT NULL").distinct()
+    numbered = days.withColumn("day", F.row_number().over(Window.orderBy("Date")))   # a row per day
+    of = lambda name, day: numbered.select(F.col("Date").alias(name), F.col("day").alias(day))
+    # A range from day s on counts the pairs whose previous date lies before s; the first such day follows that date.
+    placed = pairs.join(of("before", "_before"), "before", "left").join(of("Date", "end"), "Date").select(
+        "end", (F.coalesce("_before", F.lit(0)) + 1).alias("start"), *KPI_COUNTS)
+    grid = numbered.select(F.col("day").alias("end"), F.explode(F.sequence(F.lit(1), F.col("day"))).alias("start"))
+    so_far = lambda by, along: Window.partitionBy(by).orderBy(along).rowsBetween(Window.unboundedPreceding, 0)
+    sums = grid.join(placed, ["end", "start"], "left")
+    for window in (so_far("end", "start"), so_far("start", "end")):
+        sums = sums.select("start", "end", *[F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c) for c in KPI_COUNTS])
+    return (sums.join(of("start_date", "start"), "start").join(of("end_date", "end"), "end")
+                .select("start_date", "end_date", "total_leads", "total_conversions", converted_percent().alias("conversion_rate"), "not_found_count"))
+
+
 def approx_lead_count(leads: DataFrame, by: Sequence[str] = (), rsd: float = 0.01) -> DataFrame:
     """Distinct leads by HyperLogLog++; ``rsd`` 0.01 keeps a 5% error bound about five deviations away."""
     return leads.groupBy(*by).agg(

@@ -489,3 +489,43 @@ FROM (SELECT Final_Source, CAST(left(report_date, 4) AS BIGINT) AS Year, CAST(re
 LEFT JOIN (SELECT Final_Source, Year, Month, count(DISTINCT Mobile) AS total_leads,
                   count(DISTINCT Mobile) FILTER (Status = 'Converted') AS total_conversions
            FROM leads GROUP BY ALL) l USING (Final_Source, Year, Month)""")
+RECOVER_CRM_MATCHES_SQL = with_leads("""
+, lead_numbers AS (SELECT DISTINCT Mobile AS lead FROM identified),
+unmatched AS (
+  SELECT line_no, opportunity_id, mobile, coalesce(CASE WHEN length(digits) = 12 AND digits[1:2] = '91' THEN digits[3:] ELSE digits END, '') AS number
+  FROM (SELECT *, regexp_replace(regexp_replace(mobile, '\\.0$', ''), '[^0-9]', '', 'g') AS digits FROM crm_opportunities)
+  WHERE mobile IS NULL OR mobile NOT IN (FROM lead_numbers)),
+near AS (
+  SELECT number, bool_or(number = lead) AS same, count(*) AS n, min(lead) AS lead
+  FROM (SELECT DISTINCT number FROM unmatched) JOIN lead_numbers ON damerau_levenshtein(number, lead) <= 1 GROUP BY number)
+SELECT line_no, opportunity_id, mobile, number,
+       CASE WHEN same THEN 'spelling' WHEN n = 1 THEN 'slip' WHEN n > 1 THEN 'ambiguous' ELSE 'none' END AS match,
+       CAST(CASE WHEN same THEN 1 ELSE coalesce(n, 0) END AS BIGINT) AS candidates,
+       CASE WHEN same THEN number WHEN n = 1 THEN lead END AS lead_mobile
+FROM unmatched LEFT JOIN near USING (number)""")
+LEAD_STATUS_HISTORY_SQL = f"""{_RUNS}
+SELECT Mobile, Month, Year, Status, run_id AS from_run, lead(run_id) OVER later AS to_run,
+       published_at AS valid_from, lead(published_at) OVER later AS valid_to
+FROM (SELECT * FROM stored JOIN (SELECT DISTINCT run_id, published_at FROM published_batches) USING (run_id)
+      WHERE turn = 1 OR won AND old_status IS DISTINCT FROM Status)
+WINDOW later AS (PARTITION BY Mobile, Month, Year ORDER BY run_id)"""
+TIME_TO_CONVERSION_SQL = """
+WITH found AS (
+  SELECT min(Date) AS start, arg_min_null(Final_Source, run_id) AS Final_Source,
+         CAST(min(published_at) FILTER (Status = 'Converted') AS DATE) AS converted, CAST(max(published_at) AS DATE) AS seen
+  FROM published_batches GROUP BY Mobile, Month, Year),
+timed AS (SELECT *, greatest(coalesce(converted, seen) - start, 0) AS days FROM found),
+curve AS (
+  SELECT Final_Source, CAST(days AS INT) AS days, count(converted) AS conversions,
+         (SELECT count(*) FROM timed o WHERE o.Final_Source IS NOT DISTINCT FROM t.Final_Source AND o.days >= t.days) AS at_risk
+  FROM timed t GROUP BY Final_Source, days)
+SELECT Final_Source, days, at_risk, conversions,
+       1 - product(1 - conversions / at_risk) OVER (PARTITION BY Final_Source ORDER BY days) AS converted_share
+FROM curve WHERE conversions > 0"""
+KPIS_FOR_ANY_RANGE_SQL = with_leads("""
+, days AS (SELECT DISTINCT Date AS day FROM leads)
+SELECT s.day AS start_date, e.day AS end_date, count(DISTINCT Mobile) AS total_leads,
+       count(DISTINCT Mobile) FILTER (Status = 'Converted') AS total_conversions,
+       count(DISTINCT Mobile) FILTER (Status = 'Converted') / count(DISTINCT Mobile) * 100 AS conversion_rate,
+       count(DISTINCT Mobile) FILTER (Status = 'Not Found') AS not_found_count
+FROM days s JOIN days e ON s.day <= e.day JOIN leads ON Date BETWEEN s.day AND e.day GROUP BY ALL""")

@@ -28,6 +28,7 @@ from touchline.operators import merge as merge_ops
 from touchline.operators import reports as report_ops
 from touchline.operators.enrich import attach_attribute, earliest_attribute as side_winners
 from touchline.operators import quarantine as quarantine_ops
+from touchline.operators.number_slips import recover_matches
 from touchline.operators.rollup import rollup_sessions as rollup
 from touchline.operators.touches import (
     CAMPAIGN_ROLES,
@@ -83,6 +84,7 @@ DATE_VIEW = (dt.date(2024, 2, 15), dt.date(2024, 5, 31))
 FACET_VIEW = {"Source_Medium": ["google / cpc", "bing / cpc"], "Shifting_Type": ["Intracity", "Intercity"],
               "Final_Source": [], "Operating_System": []}
 REFRESH_RANGE = (dt.date(2024, 3, 10), dt.date(2024, 4, 9))
+STATUS_DAYS = (dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1))   # the stored statuses are looked up as of these days
 
 # Required upload fields, per table, as the uploads name them.
 REQUIRED_FIELDS: dict[str, list[str]] = {
@@ -391,7 +393,12 @@ def count_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return report_ops.lead_kpis(_leads(spark, folder))
+    return report_ops.lead_kpis(_leads(spark, folder)).withColumn("conversion_rate", report_ops.converted_percent())
+
+
+def kpis_for_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPIs of every date range a user can pick."""
+    return report_ops.kpis_for_ranges(_leads(spark, folder))
 
 
 def lead_kpis_by_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -557,7 +564,8 @@ def refresh_stored_status(spark: SparkSession, folder: str) -> DataFrame:
 def _stored_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as a new stored table by month under the shared work folder, and read back from it."""
     table = LeadTable(spark, fresh_path(spark, name), rows.schema, name=name)
-    table.replace_all(rows, staged=True)
+    table.ensure()
+    table.overwrite_partitions(rows)
     return table.read()
 
 
@@ -587,6 +595,31 @@ def lead_status_drift(spark: SparkSession, folder: str) -> DataFrame:
     return history_ops.status_drift(_raw(spark, folder, "published_batches"))
 
 
+def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored lead's periods of one status over all publishing runs."""
+    return history_ops.status_periods(_raw(spark, folder, "published_batches"))
+
+
+def write_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The status history, stored, and every lead's status as of the standard days, looked up from it."""
+    periods = _written(spark, lead_status_history(spark, folder), "status-history")
+    for day in STATUS_DAYS:
+        _written(spark, history_ops.status_as_of(periods, F.lit(day)), f"status-as-of-{day:%Y-%m-%d}")
+    return periods
+
+
+def time_to_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per credited source, the share of leads that has converted after how many days."""
+    return history_ops.conversion_curves(_raw(spark, folder, "published_batches"))
+
+
+# ---- CRM numbers -----------------------------------------------------------------------------------
+
+def recover_crm_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The lead behind each CRM row whose number is written differently or mistyped."""
+    return recover_matches(_raw(spark, folder, "crm_opportunities"), lead_plans.identified_touches(_traffic(spark, folder)))
+
+
 # ---- campaigns -------------------------------------------------------------------------------------
 
 def credit_opportunities(spark: SparkSession, folder: str) -> DataFrame:
@@ -597,6 +630,14 @@ def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     return campaign_plans.campaign_performance(_inputs(spark, folder))
 
 
+def campaign_credit_models(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign_plans.campaign_credit_models(_inputs(spark, folder))
+
+
+def traffic_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign_plans.traffic_breaks(_inputs(spark, folder))
+
+
 # ---- audits and extra splits -----------------------------------------------------------------------
 
 def campaign_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
