@@ -58,47 +58,63 @@ def _as_wide(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
 
 
+def _exact_for(largest: int) -> type:
+    """The fastest type that holds sums of whole numbers up to ``largest`` exactly."""
+    return np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+
+
 class Block:
-    """Rows in order of their identifiers, with a sorted list for each dimension."""
+    """Rows in order of their identifiers, with a sorted list for each dimension.
+
+    ``largest`` is the size of the largest component of any anchor.
+    """
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, matrix: np.ndarray):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, matrix: np.ndarray, largest: int = LARGEST):
         order = np.argsort(ids, kind="stable")
         self.ids, self.labels, matrix = ids[order], labels[order], matrix[order]
         self.lists = np.ascontiguousarray(np.argsort(matrix, axis=0).T.astype(np.int32))
         self.values = np.take_along_axis(matrix.T, self.lists, axis=1)
-        exact = matrix.shape[1] * float(np.abs(matrix).max(initial=0)) * LARGEST < 2 ** 53
-        self.matrix = matrix.astype(float) if exact else matrix   # sums of whole numbers below 2**53 are exact
+        self.matrix = matrix.astype(_exact_for(matrix.shape[1] * int(np.abs(matrix).max(initial=0)) * largest))
 
     def search(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores, the first ``k`` allowed rows in it and their scores: high ones first, then small identifiers."""
+        """For each window of scores, the first ``k`` allowed rows in it and their scores: high ones first, then small identifiers.
+
+        Once fewer rows are left than the next stretch of the lists is long, they are scored without being looked up there.
+        """
         n, up, down = len(self.ids), anchor > 0, anchor < 0
-        waiting, done, depth = allowed.copy(), 0, min(FIRST_DEPTH, len(self.ids))
-        lowest = min((low for low, _ in windows), default=0)
-        rows, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        wanted, waiting, done, depth = anchor.astype(self.matrix.dtype), allowed.copy(), 0, min(FIRST_DEPTH, len(self.ids))
+        lowest, parts, highest = min(low for low, _ in windows), [], _ANY.min
         while True:
-            met = np.zeros(n, bool)
-            met[self.lists[up, n - depth:n - done]] = True
-            met[self.lists[down, done:depth]] = True
-            new = np.flatnonzero(met & waiting if depth < n else waiting)
-            waiting[new] = False
-            score = (self.matrix[new] @ anchor).astype(np.int64)
-            high = score >= lowest
-            rows, scores = np.concatenate([rows, new[high]]), np.concatenate([scores, score[high]])
-            order = np.lexsort((rows, -scores))
-            rows, scores = rows[order], scores[order]
-            found = []
-            for low, most in windows:
-                first = int(np.searchsorted(-scores, -most))
-                last = min(first + k, int(np.searchsorted(-scores, -low, side="right")))
-                found.append((rows[first:last], scores[first:last]))
-            if depth >= n:
-                return found
-            limit = int(anchor[up] @ self.values[up, n - depth] + anchor[down] @ self.values[down, depth - 1])
-            if all(limit < low or len(s) == k and limit < s[-1] for (low, _), (_, s) in zip(windows, found, strict=True)):
-                return found
+            if rest := waiting.sum() <= len(anchor) * (depth - done):
+                new = np.flatnonzero(waiting)
+            else:
+                met = np.zeros(n, bool)
+                met[self.lists[up, n - depth:n - done]] = True
+                met[self.lists[down, done:depth]] = True
+                new = np.flatnonzero(met & waiting)
+                waiting[new] = False
+            score = (self.matrix[new] @ wanted).astype(np.int64)
+            parts.append((new, score))
+            highest = max(highest, score.max(initial=_ANY.min))
+            limit = _ANY.min if rest else int(anchor[up] @ self.values[up, n - depth] + anchor[down] @ self.values[down, depth - 1])
+            if rest or limit < max(highest, lowest):   # else no window can be done
+                rows, scores = (np.concatenate(p) for p in zip(*parts, strict=True))
+                found = [_best(rows, scores, low, high, k) for low, high in windows]
+                if rest or all(limit < low or len(s) == k and limit < s[-1] for (low, _), (_, s) in zip(windows, found, strict=True)):
+                    return found
             done, depth = depth, min(n, depth * DEEPER)
 
 
+def _best(rows: np.ndarray, scores: np.ndarray, low: int, high: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``k`` rows with scores from ``low`` to ``high``, and these."""
+    inside = np.flatnonzero((scores >= low) & (scores <= high))
+    if len(inside) > k:
+        own = scores[inside]
+        inside = inside[own >= np.partition(own, len(own) - k)[len(own) - k]]
+    inside = inside[np.lexsort((rows[inside], -scores[inside]))][:k]
+    return rows[inside], scores[inside]
+
+
 def _passes(anchors: DataFrame) -> Iterator[pa.Table]:
     """The anchors in tables of about ``COMPONENTS_PER_PASS`` components."""
     passes = -(-(anchors.agg(F.sum(F.size("vector"))).first()[0] or 0) // COMPONENTS_PER_PASS) or 1
@@ -122,7 +138,8 @@ def _search_blocks(rows: DataFrame, anchors: DataFrame) -> DataFrame:
             own = own.combine_chunks()
             matrix, wanted = _matrix(own["vector"].chunk(0)), _matrix(asked["vector"].chunk(0))
             width = max(matrix.shape[1], wanted.shape[1])
-            block, wanted = Block(own["vec_id"].to_numpy(), own["label"].to_numpy(), _as_wide(matrix, width)), _as_wide(wanted, width)
+            block = Block(own["vec_id"].to_numpy(), own["label"].to_numpy(), _as_wide(matrix, width), int(np.abs(wanted).max(initial=0)))
+            wanted = _as_wide(wanted, width)
             result: list[tuple[int, int | None, int | None, np.ndarray, np.ndarray]] = []
             for name, label, anchor, positives in zip(asked["vec_id"].to_pylist(), asked["label"].to_pylist(), wanted, asked["positives"].to_pylist(), strict=True):
                 alike = block.labels == label
