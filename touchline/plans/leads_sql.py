@@ -529,3 +529,12 @@ SELECT s.day AS start_date, e.day AS end_date, count(DISTINCT Mobile) AS total_l
        count(DISTINCT Mobile) FILTER (Status = 'Converted') / count(DISTINCT Mobile) * 100 AS conversion_rate,
        count(DISTINCT Mobile) FILTER (Status = 'Not Found') AS not_found_count
 FROM days s JOIN days e ON s.day <= e.day JOIN leads ON Date BETWEEN s.day AND e.day GROUP BY ALL""")
+RESOLVE_PEOPLE_SQL = f"""
+WITH RECURSIVE pairs AS (SELECT DISTINCT user_key, {_MOBILE.format(c='pnm_parameter')} AS Mobile FROM hit_events),
+own AS (SELECT * FROM pairs WHERE Mobile IS NOT NULL QUALIFY count(*) OVER (PARTITION BY Mobile) <= 20),
+reached AS (
+  SELECT DISTINCT user_key, user_key AS other FROM pairs
+  UNION SELECT r.user_key, b.user_key FROM reached r JOIN own a ON a.user_key = r.other JOIN own b ON b.Mobile = a.Mobile),
+people AS (SELECT user_key, min(other) AS person, count(*) AS person_keys FROM reached GROUP BY user_key)
+SELECT user_key, person, person_keys, coalesce(person_mobiles, 0) AS person_mobiles
+FROM people LEFT JOIN (SELECT person, count(DISTINCT Mobile) AS person_mobiles FROM own JOIN people USING (user_key) GROUP BY person) USING (person)"""

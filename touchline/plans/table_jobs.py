@@ -28,7 +28,9 @@ from touchline.operators import merge as merge_ops
 from touchline.operators import reports as report_ops
 from touchline.operators.enrich import attach_attribute, earliest_attribute as side_winners
 from touchline.operators import quarantine as quarantine_ops
+from touchline.operators.lead_scores import score_open_leads as score
 from touchline.operators.number_slips import recover_matches
+from touchline.operators.people import resolve_people as find_people
 from touchline.operators.rollup import rollup_sessions as rollup
 from touchline.operators.touches import (
     CAMPAIGN_ROLES,
@@ -613,6 +615,16 @@ def time_to_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return history_ops.conversion_curves(_raw(spark, folder, "published_batches"))
 
 
+def score_open_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every open lead's chance of converting; the leads are stored first, as training and scoring both read them."""
+    return score(_written(spark, _enriched(spark, folder), "leads-to-score"))
+
+
+def resolve_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each user key of the event-level hits."""
+    return find_people(_raw(spark, folder, "hit_events"))
+
+
 # ---- CRM numbers -----------------------------------------------------------------------------------
 
 def recover_crm_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every touchline job expects; callers may override any of them.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -55,6 +55,17 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from there.
+
+    A lost executor then costs no recomputation, and every later read sees the same rows.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A path under :func:`work_dir` that no other run uses."""
     return os.path.join(work_dir(spark), "touchline", purpose, uuid.uuid4().hex)
