@@ -523,12 +523,17 @@ SELECT Final_Source, days, at_risk, conversions,
        1 - product(1 - conversions / at_risk) OVER (PARTITION BY Final_Source ORDER BY days) AS converted_share
 FROM curve WHERE conversions > 0"""
 KPIS_FOR_ANY_RANGE_SQL = with_leads("""
-, days AS (SELECT DISTINCT Date AS day FROM leads)
-SELECT s.day AS start_date, e.day AS end_date, count(DISTINCT Mobile) AS total_leads,
-       count(DISTINCT Mobile) FILTER (Status = 'Converted') AS total_conversions,
-       count(DISTINCT Mobile) FILTER (Status = 'Converted') / count(DISTINCT Mobile) * 100 AS conversion_rate,
-       count(DISTINCT Mobile) FILTER (Status = 'Not Found') AS not_found_count
-FROM days s JOIN days e ON s.day <= e.day JOIN leads ON Date BETWEEN s.day AND e.day GROUP BY ALL""")
+, days AS (SELECT DISTINCT Date AS day FROM leads),
+firsts AS (   -- of each number from each day on
+  SELECT day, Mobile, min(Date) AS any_row, min(Date) FILTER (Status = 'Converted') AS converted, min(Date) FILTER (Status = 'Not Found') AS missed
+  FROM days JOIN leads ON Date >= day GROUP BY day, Mobile),
+counts AS (
+  SELECT day, first, count(*) FILTER (kpi = 'any_row') AS total, count(*) FILTER (kpi = 'converted') AS converted,
+         count(*) FILTER (kpi = 'missed') AS missed
+  FROM (UNPIVOT firsts ON any_row, converted, missed INTO NAME kpi VALUE first) GROUP BY day, first)
+SELECT s.day AS start_date, e.day AS end_date, CAST(sum(total) AS BIGINT) AS total_leads, CAST(sum(converted) AS BIGINT) AS total_conversions,
+       sum(converted) / sum(total) * 100 AS conversion_rate, CAST(sum(missed) AS BIGINT) AS not_found_count
+FROM days s JOIN days e ON s.day <= e.day JOIN counts c ON c.day = s.day AND c.first <= e.day GROUP BY s.day, e.day""")
 RESOLVE_PEOPLE_SQL = f"""
 WITH RECURSIVE pairs AS (SELECT DISTINCT user_key, {_MOBILE.format(c='pnm_parameter')} AS Mobile FROM hit_events),
 own AS (SELECT * FROM pairs WHERE Mobile IS NOT NULL QUALIFY count(*) OVER (PARTITION BY Mobile) <= 20),

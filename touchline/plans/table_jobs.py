@@ -599,7 +599,8 @@ def lead_status_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored lead's periods of one status over all publishing runs."""
-    return history_ops.status_periods(_raw(spark, folder, "published_batches"))
+    batches = _raw(spark, folder, "published_batches")
+    return history_ops.status_periods(batches.withColumn("published_at", F.col("published_at").cast("timestamp")))
 
 
 def write_status_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``; none if it is absent."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created in the same run (staging); never used on caller paths."""
     fs, hpath = _fs_and_path(spark, path)
