@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from touchline.llm import near_copies, personal_data
 
+PASSAGE = [f"p{i}" for i in range(60)]
 UNLIKE = ["The harbour lights were dim that evening and nobody came.", "Quarterly figures improved although exports slowed down again."]
 
 
@@ -38,3 +39,20 @@ def test_long_regions_are_cut_like_short_ones(monkeypatch):
         monkeypatch.setattr(personal_data, "ATOMS_AT_ONCE", atoms)
         whole.append(field.spans(region))
     assert whole[0] == whole[1] == whole[2] != []
+
+
+def test_copies_among_texts_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "CHUNK", 6)
+    random, rows = np.random.default_rng(4), []
+    for i in range(90):
+        own = [f"w{x}" for x in random.integers(0, 10**6, 12 + i % 40)]
+        rows += [(2 * i, " ".join([*own, *PASSAGE])), *([(2 * i + 1, " ".join([*own[1:], *PASSAGE]))] if i % 5 == 0 else [])]
+    shingles = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in ((i, t.split()) for i, t in rows)}
+    least = {i: i for i in shingles}
+    for _ in range(3):
+        for a in shingles:
+            for b in shingles:
+                if 4 * len(shingles[a] & shingles[b]) >= 3 * len(shingles[a] | shingles[b]):
+                    least[a] = min(least[a], least[b])
+    found = near_copies.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == least and len(set(least.values())) > 30

@@ -14,6 +14,9 @@ compared:
     required overlap are linked. A large group is searched in chunks.
 
 Groups of similar texts are linked through their centre, never pair by pair.
+Texts that only have a passage in common, such as a footer, can form a large
+group without being similar. Those that aren't like their centre are grouped anew,
+now by all their shingles, so that the passage no longer brings them together.
 
 The list of a shingle that very many texts share would not fit one task. A
 sample of the texts tells which shingles are frequent; their postings are dealt
@@ -27,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import in_slices
@@ -282,6 +285,19 @@ def divide_skip(query: np.ndarray, keys: np.ndarray, starts: np.ndarray, owners:
     return found[100 * seen >= 75 * (len(query) + sizes[found] - seen)]
 
 
+def _may_have_partners(shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which sets can be similar to another one, given how many of their shingles occur in any other.
+
+    Sets of ``n`` and ``m`` shingles are similar if ``3 (n + m) <= 7 overlap``, and both must share that many. So a
+    partner is no larger than ``7/3 shared - n``, and the same holds the other way round.
+    """
+    room = 7 * shared - 3 * sizes   # three times the size of the largest partner
+    order = np.argsort(sizes, kind="stable")
+    most = np.maximum.accumulate(room[order])
+    upto = np.searchsorted(3 * sizes[order], room, side="right")
+    return (upto > 0) & (most[np.maximum(upto, 1) - 1] >= 3 * sizes)
+
+
 def _search(group: pa.Table) -> pa.Table:
     """Links that connect similar classes in each chunk of ``centre, chunk, set, shingles, asks``.
 
@@ -304,6 +320,7 @@ def _search(group: pa.Table) -> pa.Table:
         starts, _ = _runs(every)
         index = every[starts], np.r_[starts, len(every)], owners, sizes
         near, root = np.zeros(len(sets), bool), np.arange(len(sets))
+        hopeful = _may_have_partners(np.bincount(owners, np.repeat(np.diff(index[1]) > 1, np.diff(index[1])), len(sets)), sizes)
 
         def ask(i: int) -> np.ndarray:
             """Join the trees of everything similar to class ``i``."""
@@ -317,7 +334,7 @@ def _search(group: pa.Table) -> pa.Table:
         hub = np.flatnonzero((own == centre) & ~guest)
         if len(hub):
             near[ask(hub[0])] = True
-        for i in np.flatnonzero(~near):
+        for i in np.flatnonzero(~near & hopeful):
             ask(i)
         links += [(centre, int(a), int(b)) for a, b in zip(own, own[root], strict=True) if a != b]
         links += [(centre, int(a), None) for a in own[~near & ~guest]]
@@ -344,29 +361,73 @@ def similar_classes(docs: DataFrame, measured: DataFrame) -> DataFrame:
                                                  ).filter(pa.array(right))
 
     sets = cut_lineage(chosen.mapInArrow(contents, "set long, shingles binary").dropDuplicates(["set"]))
-    sized = groups.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
-    members = groups.join(sized, "centre").withColumn("chunk", F.pmod(F.xxhash64("set"), F.col("chunks")).cast("int"))
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    hubs = sized.select("centre", F.col("centre").alias("set"), "chunks", every_chunk.alias("chunk"))
-    placed = members.where("set <> centre").select("centre", "set", "chunks", "chunk").unionByName(hubs)
-    at_once = max(1, groups.count() // CLASSES_PER_TASK)
-
-    def search(rows: DataFrame) -> DataFrame:
-        return cut_lineage(rows.join(sets, "set").select("centre", "chunk", "set", "shingles", "asks")
+    links, apart = _search_groups(groups, sets)
+    if not apart.isEmpty():
+        again = cut_lineage(_grouped_anew(groups.join(apart.select("centre").distinct(), "centre", "left_semi").select("set").distinct(), sets))
+        more, apart = _search_groups(again, sets)
+        links = links.unionByName(more)
+        if not apart.isEmpty():
+            links = links.unionByName(_ask_everywhere(again, apart, sets))
+    return links
+
+
+def _grouped_anew(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``centre, set`` as in :func:`candidate_groups`, by all shingles of the given classes.
+
+    A class shares at least three quarters of its shingles with any partner. If it shares
+    fewer with all others together, it has none. Else one of its rarest shared ones is also the partner's.
+    """
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["set"].to_pylist(), batch["shingles"], strict=True):
+                keys = np.frombuffer(content.as_py(), np.int64)
+                yield pa.RecordBatch.from_pydict({"set": pa.array(np.full(len(keys), name)), "key": pa.array(keys),
+                                                  "n": pa.array(np.full(len(keys), len(keys)))})
+
+    postings = sets.join(classes, "set", "left_semi").mapInArrow(post, "set long, key long, n long")
+    lists = postings.groupBy("key").agg(F.count(F.lit(1)).alias("df"), F.min("set").alias("centre")).where("df > 1")
+    own, needed = Window.partitionBy("set"), F.ceil(F.col("n") * 3 / 4)
+    rare = (postings.join(lists, "key").withColumn("shared", F.count(F.lit(1)).over(own))
+                    .withColumn("rank", F.row_number().over(own.orderBy("df", "key"))).where(F.col("rank") <= F.col("shared") - needed + 1))
+    return rare.select("centre", "set").distinct()
+
+
+def _large_groups(groups: DataFrame) -> DataFrame:
+    """``centre, chunks`` of the groups that are searched in several chunks; at most one for every ``CHUNK`` rows of ``groups``."""
+    return groups.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks")).where("chunks > 1")
+
+
+def _in_chunks(groups: DataFrame, large: DataFrame) -> DataFrame:
+    """The members of each group with their chunk. The centre of a group is in all of its chunks."""
+    sized = groups.where("set <> centre").join(F.broadcast(large), "centre", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    members = sized.select("centre", "set", F.pmod(F.xxhash64("set"), F.col("chunks")).cast("int").alias("chunk"))
+    return members.unionByName(members.select("centre", F.col("centre").alias("set"), "chunk").distinct())
+
+
+def _searched(rows: DataFrame, sets: DataFrame, at_once: int) -> DataFrame:
+    """What :func:`_search` finds in ``centre, set, chunk, asks``."""
+    return cut_lineage(rows.join(sets, "set").select("centre", "chunk", "set", "shingles", "asks")
                            .groupBy(F.pmod(F.xxhash64("centre", "chunk"), F.lit(at_once)).alias("_task"))
                            .applyInArrow(_search, "centre long, a long, b long"))
 
-    found = search(placed.withColumn("asks", F.lit(False)))
-    # In a group of several chunks, what isn't linked to the centre must ask in the other chunks as well.
-    apart = (found.where("b is null").join(sized.where("chunks > 1"), "centre").withColumnRenamed("a", "set")
-                  .withColumn("home", F.pmod(F.xxhash64("set"), F.col("chunks")).cast("int"))
-                  .withColumn("chunk", every_chunk).where("chunk <> home"))
-    links = found.where("b is not null").select("a", "b")
-    if not apart.isEmpty():
-        guests = apart.select("centre", "set", "chunks", "chunk").withColumn("asks", F.lit(True))
-        asked = placed.where("chunks > 1").withColumn("asks", F.lit(False)).unionByName(guests)
-        links = links.unionByName(search(asked).where("b is not null").select("a", "b"))
-    return links
+
+def _search_groups(groups: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links within the chunks of each group, and ``centre, set`` of what may have partners in other chunks."""
+    large = cut_lineage(_large_groups(groups))
+    found = _searched(_in_chunks(groups, large).withColumn("asks", F.lit(False)), sets, max(1, groups.count() // CLASSES_PER_TASK))
+    apart = found.where("b is null").join(F.broadcast(large), "centre").select("centre", F.col("a").alias("set"))
+    return found.where("b is not null").select("a", "b"), apart
+
+
+def _ask_everywhere(groups: DataFrame, apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of the classes in ``apart`` to the other chunks of their groups."""
+    large = cut_lineage(_large_groups(groups))
+    placed = _in_chunks(groups.join(F.broadcast(large), "centre", "left_semi"), large).withColumn("asks", F.lit(False))
+    sent = apart.join(F.broadcast(large), "centre").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    guests = sent.where(F.col("chunk") != F.pmod(F.xxhash64("set"), F.col("chunks"))).select("centre", "set", "chunk", F.lit(True).alias("asks"))
+    found = _searched(placed.unionByName(guests), sets, max(1, groups.count() // CLASSES_PER_TASK))
+    return found.where("b is not null").select("a", "b")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
