@@ -25,6 +25,7 @@ from touchline.llm.tables import read_table
 UNDETERMINED = "und"
 SLOTS = 1 << 14        # hashed trigrams
 AMBIGUOUS_GAP = 0.5    # difference in loss under which two languages are too close to tell
+ALLOWANCE = 6.0        # by how much a text of one trigram may fall short of the least fit; less with the root of their number
 _SMOOTHING = 0.5
 _MULTIPLIERS = np.array([40503, 30011, 9973], np.uint32)
 
@@ -63,11 +64,23 @@ class LanguageModel:
     codes: np.ndarray      # languages x bits
     weights: np.ndarray    # bits x slots
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, score in [0, 1] and whether a second language is too close, for each text."""
+    def _evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sum of each classifier's weights over a text's trigrams, and their number."""
         slots, starts = trigram_slots(texts)
         used = np.maximum(1, np.add.reduceat(slots > 0, starts[:-1], dtype=np.int64)) if len(texts) else np.ones(0)
-        sums = np.array([np.add.reduceat(w[slots], starts[:-1], dtype=np.float64) for w in self.weights])
+        return np.array([np.add.reduceat(w[slots], starts[:-1], dtype=np.float64) for w in self.weights]), used
+
+    def fit(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """How much a trigram speaks for the nearest codeword on average, and the number of trigrams.
+
+        Text in none of the languages has trigrams that speak for one as often as for another.
+        """
+        sums, used = self._evidence(texts)
+        return (np.where(self.codes, 1.0, -1.0) @ sums / max(1, len(sums)) / used).max(axis=0, initial=-np.inf), used
+
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score in [0, 1] and whether a second language is too close, for each text."""
+        sums, used = self._evidence(texts)
         # the mean over trigrams, surer with more of them
         margins = (sums / used * np.minimum(used, 100) ** 0.5).T if len(sums) else np.zeros((len(texts), 0))
         sides = np.where(self.codes, 1.0, -1.0)
@@ -163,22 +176,36 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                 .mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double, ambiguous boolean"))
 
 
+def least_fit(model: LanguageModel, labelled: DataFrame) -> float | None:
+    """Half of what 99 of 100 texts in a known language reach in :meth:`LanguageModel.fit`; none if there are none."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in in_slices(batch):
+                yield pa.RecordBatch.from_pydict({"fit": pa.array(model.fit(part["_text"])[0], pa.float64())})
+
+    usual = labelled.where("lang is not null and _text is not null").select("_text").mapInArrow(measure, "fit double").agg(
+        F.percentile_approx("fit", 0.01)).first()[0]
+    return None if usual is None else usual / 2
+
+
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, unchanged: those without text or letters go.
+    """The rows of ``docs`` that are in a known language, unchanged: those without text or letters go, and those that fit no language.
 
-    An ambiguous text stays, since it is in one of the known languages. If no
-    document to learn from has a language, every text with a letter stays.
+    A text fits none if its trigrams say less than :func:`least_fit` for the nearest one, with an allowance
+    for short texts, of which little can be said. An ambiguous text stays, since it is in one of the known languages. If
+    documents to learn from have fewer than two languages, every text with a letter stays.
     """
     model = learn_languages(_labelled(docs))
+    least = least_fit(model, _labelled(docs)) if len(model.languages) > 1 else None
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in in_slices(batch, "text"):
-                if model.languages:
-                    names, _, _ = model.predict(part["text"])
-                    known = [n != UNDETERMINED for n in names]
-                else:
-                    known = _has_letter(part["text"])
+                known = _has_letter(part["text"])
+                if least is not None:
+                    fit, trigrams = model.fit(part["text"])
+                    known &= fit >= least - ALLOWANCE / trigrams ** 0.5
                 yield part.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
