@@ -4,13 +4,16 @@ Assignments, access keys and long hexadecimal strings are found by their form.
 Any other long string of letters and digits is a candidate. Its encoding
 (hexadecimal, base 32, base 36 or base 64) is inferred from its characters,
 which turns it into numbers. If the whole fits none, as with ``key-`` before a
-key in small letters, its parts between other characters are taken. Three tests
+key in small letters, its parts between other characters are taken. Four tests
 ask whether the numbers look drawn at random: chi-squared for a uniform
-alphabet, runs above and below the middle,
-and serial correlation. Long strings give the tests more power than short
-ones, so the false discovery rate of "not random" is controlled within each
-class of lengths over the whole corpus. Candidates that no test turns down
-are reported as ``random``.
+alphabet, also over its kinds of characters alone (short names mix these unlike
+random keys do), runs above and below the middle, and serial correlation.
+
+A candidate is reported as ``random`` if the tests explain it well enough. How
+well depends on the company it keeps: random strings have p-values of a known spread,
+so whatever a class of lengths has beyond it must be names and words. The
+limit is set so that these make up at most the false discovery rate of what is
+reported. Long strings give the tests more power, hence the classes.
 
 Everything runs in Spark's own functions.
 """
@@ -42,6 +45,7 @@ _BASE32 = _LOWER.upper() + "234567"
 _BASE36 = _DIGITS + _LOWER
 _BASE64 = _LOWER.upper() + _LOWER + _DIGITS + "+/"
 _GRID = 20.0  # steps per power of ten in which p-values are counted
+_HALFWAY, _LAST = 6, 29   # steps of p-values down to 0.45 and 0.03; nothing below is reported
 
 
 def _encoded(value: Column) -> Column:
@@ -116,10 +120,29 @@ def _correlation(v: Column, k: Column) -> Column:
     return F.when(variance == 0, F.lit(0.0)).otherwise(2 * _upper_tail(F.abs(shared / variance) * F.sqrt(n)))
 
 
+def _kinds(v: Column, k: Column) -> Column:
+    """Upper tail of chi-squared over the kinds of characters in the alphabet."""
+    n = F.size(v)
+
+    def part(low: int, high: int) -> Column:
+        expected = n * (high - low) / k
+        return F.pow(F.size(F.filter(v, lambda x: (x >= low) & (x < high))) - expected, F.lit(2.0)) / expected
+
+    def chi(*edges: int) -> Column:
+        return reduce(Column.__add__, map(part, (0, *edges), edges))
+
+    two = lambda edge, last: 2 * _upper_tail(F.sqrt(chi(edge, last)))
+    return (F.when(k == len(_BASE64), F.exp(-chi(26, 52, 64) / 2)).when(k == len(_BASE36), two(10, 36))
+             .when(k == len(_BASE32), two(26, 32)).otherwise(two(10, 16)))
+
+
+TESTS = (_uniformity, _kinds, _runs, _correlation)
+
+
 def randomness(spans: Column) -> Column:
     """Spans whose encoding can be inferred, with ``p``: how well a random string explains them.
 
-    ``p`` is the smallest of three p-values, times three.
+    ``p`` is the smallest p-value of the tests, times their number.
     """
     coded = F.filter(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), _encoded(s["value"]).alias("code"))),
@@ -130,7 +153,7 @@ def randomness(spans: Column) -> Column:
                     lambda c: (F.position(c, s["code"]["alphabet"]) - 1).cast("double")).alias("v")))
     return F.transform(numbers, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"),
-        F.least(F.lit(1.0), 3 * F.least(*(test(s["v"], s["k"]) for test in (_uniformity, _runs, _correlation)))).alias("p")))
+        F.least(F.lit(1.0), len(TESTS) * F.least(*(test(s["v"], s["k"]) for test in TESTS))).alias("p")))
 
 
 def _length_class(span: Column) -> Column:
@@ -142,20 +165,27 @@ def _step(p: Column) -> Column:
     return F.floor(-F.log10(F.greatest(p, F.lit(1e-12))) * _GRID).cast("int")
 
 
+def _expected(p: Column) -> Column:
+    """The share of random strings that reach ``p``."""
+    return F.pow(1 - p / len(TESTS), F.lit(float(len(TESTS))))
+
+
 def discovery_limits(scanned: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Per class of lengths, the p-value step from which a string counts as not random.
+    """Per class of lengths, the last p-value step at which a string still counts as random.
 
-    This is the Benjamini-Hochberg rule over counts of p-values; the result has
-    at most one row per class.
+    The strings that pass a test halfway tell how many random ones there are, and so how many of these reach any
+    lower limit. The lowest is chosen at which all others are at most ``rate`` of those reported. At least
+    one string is taken for random, so that a few can be told without company. The result has a row per class at most.
     """
     steps = (scanned.select(F.explode("_candidates").alias("s"))
                     .groupBy(_length_class(F.col("s")).alias("length"), _step(F.col("s.p")).alias("step"))
                     .agg(F.count(F.lit(1)).alias("n")))
-    below = Window.partitionBy("length").orderBy(F.desc("step"))
-    return (steps.withColumn("found", F.sum("n").over(below))
-                 .withColumn("all", F.sum("n").over(Window.partitionBy("length")))
-                 .where(F.pow(F.lit(10.0), -F.col("step") / _GRID) * F.col("all") <= rate * F.col("found"))
-                 .groupBy("length").agg(F.min("step").alias("limit")))
+    upto, every = Window.partitionBy("length").orderBy("step"), Window.partitionBy("length")
+    lowest = lambda step: F.pow(F.lit(10.0), -(step + 1) / _GRID)
+    random = (F.sum(F.when(F.col("step") <= _HALFWAY, F.col("n")).otherwise(0)).over(every) + 1) / _expected(lowest(F.lit(_HALFWAY)))
+    return (steps.withColumn("reported", F.sum("n").over(upto)).withColumn("random", random * _expected(lowest(F.col("step"))))
+                 .where((F.col("step") <= _LAST) & (F.col("reported") - F.col("random") <= rate * F.col("reported")))
+                 .groupBy("length").agg(F.max("step").alias("limit")))
 
 
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -181,9 +211,8 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
         "doc_id", *(F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in known),
         randomness(_testable(F.filter("_long", apart))).alias("_candidates")))
     limits = discovery_limits(scanned, rate).collect()  # one row per class of lengths
-    rejected = lambda s: reduce(Column.__or__, (
-        (_length_class(s) == row["length"]) & (_step(s["p"]) >= row["limit"]) for row in limits), F.lit(False))
-    random = F.filter("_candidates", lambda s: ~rejected(s))
+    random = F.filter("_candidates", lambda s: reduce(Column.__or__, (
+        (_length_class(s) == row["length"]) & (_step(s["p"]) <= row["limit"]) for row in limits), F.lit(False)))
     base = [tagged(F.col(k), k[1:], i) for i, k in enumerate(known)]
     return scanned.select(
         "doc_id", *(F.size(k).cast("long").alias(f"n{k}") for k in known),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK = 256   # matches whose lengths are summed up together
 _EMPTY = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -16,6 +17,9 @@ def matches(text: Column, pattern: str, sign: Column | None = None) -> Column:
     Places count code points from 0, ends are exclusive. The gaps between
     matches and the matches themselves alternate, so their lengths add up to
     the places. ``sign`` is a cheap condition that every text with a match meets.
+
+    Lengths are summed up within blocks of matches, then over blocks, so that a text
+    with very many matches doesn't copy all earlier ones for each.
     """
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -28,7 +32,14 @@ def matches(text: Column, pattern: str, sign: Column | None = None) -> Column:
         span = F.array(F.struct(begin.alias("start"), end.alias("end"), step["value"].alias("value")))
         return F.struct(end.alias("at"), F.concat(F.coalesce(state["spans"], F.array().cast(_EMPTY)), span).alias("spans"))
 
-    spans = F.coalesce(F.aggregate(steps, start, add)["spans"], F.array().cast(_EMPTY))
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(F.coalesce(state["spans"], F.array().cast(_EMPTY)), moved).alias("spans"))
+
+    last = F.floor((F.greatest(F.size(steps), F.lit(1)) - 1) / BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.aggregate(F.slice(steps, b * BLOCK + 1, F.lit(BLOCK)), start, add))
+    spans = F.coalesce(F.aggregate(F.filter(blocks, lambda b: b["spans"].isNotNull()), start, append)["spans"], F.array().cast(_EMPTY))
     found_any = text.rlike(pattern) if sign is None else sign & text.rlike(pattern)
     return F.when(found_any, spans).otherwise(F.array().cast(_EMPTY))
 
