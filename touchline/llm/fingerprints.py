@@ -6,10 +6,11 @@ until labels are below six, and a phrase begins wherever a label is a local
 maximum. This depends on a few neighbours alone, so a passage is cut alike at
 any offset but near its ends. A phrase is named by its symbols, and the names
 are the symbols of the next level, where phrases are about three times longer.
+This goes on until three phrases or fewer hold the whole text.
 
 A fingerprint is a sample of the names of all levels. Higher levels weigh more,
-in step with their phrases' length, so short texts still have names to compare
-and long ones are told by their longer phrases. The share of names that two
+in step with their phrases' length up to about 120 bytes, so short texts still have names to compare
+and long ones are told by their longer phrases. Beyond that a single edit changes most phrases, so these weigh less again. The share of names that two
 fingerprints have in common estimates how much wording the texts share.
 """
 
@@ -28,7 +29,8 @@ from touchline.llm.shingles import mix
 from touchline.llm.tables import read_table, whole_text
 
 NAMES = 64          # names in a fingerprint
-_LEVELS = 4         # phrases of about 3, 11, 35 and 120 bytes
+_MOST_LEVELS = 20   # phrases of 3 ** 20 bytes, more than a text can have
+_HEAVIEST = 4        # the level with phrases of about 120 bytes
 _SYMBOLS = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 _WEIGHTS = np.random.default_rng(6).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _LOWEST_BIT = np.array([0] + [(x & -x).bit_length() - 1 for x in range(1, 256)], np.uint8)
@@ -80,11 +82,17 @@ def sketches(texts: pa.Array) -> list[list[int]]:
     full = np.flatnonzero(np.diff(begins))
     found: list[list[int]] = [[] for _ in range(len(texts))]
     if len(full):
-        names, starts, sampled = _SYMBOLS[data], begins[full], []
-        for level in range(1, _LEVELS + 1):
+        names, starts, growing, sampled = _SYMBOLS[data], begins[full], full, {text: [] for text in full.tolist()}
+        for level in range(1, _MOST_LEVELS + 1):
             names, starts = next_level(names, starts)
-            sampled.append(np.split((names >> np.uint64(32)).astype(np.uint32) // np.uint32(3 ** level), starts[1:]))
-        for text, parts in zip(full.tolist(), zip(*sampled, strict=True), strict=True):
+            for text, part in zip(growing.tolist(), np.split((names >> np.uint64(32)).astype(np.uint32) // np.uint32(3 ** max(0, min(level, 2 * _HEAVIEST - level))), starts[1:]), strict=True):
+                sampled[text].append(part)
+            sizes = np.diff(np.r_[starts, len(names)])
+            names, growing, sizes = names[np.repeat(sizes > 3, sizes)], growing[sizes > 3], sizes[sizes > 3]
+            if not len(growing):
+                break
+            starts = np.cumsum(sizes) - sizes
+        for text, parts in sampled.items():
             found[text] = np.unique(np.concatenate(parts))[:NAMES].tolist()
     return found
 
