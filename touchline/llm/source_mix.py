@@ -26,6 +26,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)  # repeating, over the sources in order
 MIX_SHARE = 1.5    # words of the mix per word of the corpus
 MAX_EPOCHS = 2     # times a source may pass through the mix
 ROWS_PER_BIN = 2_000
+SENT_BYTES = 32 << 20   # a table of sources up to this size is sent to every task
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -83,6 +84,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS,
                          F.least(F.col("_cap"), F.col("_share") * level).alias("target"))
 
 
+def _beside_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add the columns of ``sources``, a row per source ``_of``, to ``rows``.
+
+    The table is measured first. While it is small, the rows stay where they are;
+    beyond that they are shuffled by source, and adaptive execution splits large ones.
+    """
+    size = sources.agg(F.sum(F.coalesce(F.octet_length("_of"), F.lit(0)) + 16 * len(sources.columns))).first()[0] or 0
+    return rows.join(F.broadcast(sources) if size <= SENT_BYTES else sources.hint("merge"), F.col("source").eqNullSafe(F.col("_of")))
+
+
 def _bin(place: str = "_place") -> Column:
     return F.floor(F.col(place) * F.ceil(F.col("documents") / ROWS_PER_BIN)).cast("long")
 
@@ -96,7 +107,7 @@ def find_edges(drawn: DataFrame, targets: DataFrame) -> DataFrame:
                                   .otherwise(0).cast("long"))
                       .withColumn("_budget", F.floor(F.col("target") - F.col("_epochs") * F.col("source_size")).cast("long"))
                       .withColumnRenamed("source", "_of"))
-    bins = (drawn.join(planned.select("_of", "documents"), F.col("source").eqNullSafe(F.col("_of")))
+    bins = (_beside_source(drawn, planned.select("_of", "documents"))
                  .groupBy("source", _bin().alias("_b")).agg(F.sum("size").alias("_words")))
     so_far = Window.partitionBy("source").orderBy("_b")
     ends = (bins.withColumn("_before", F.sum("_words").over(so_far) - F.col("_words"))
@@ -109,7 +120,7 @@ def find_edges(drawn: DataFrame, targets: DataFrame) -> DataFrame:
 
 def take_words(drawn: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``taken``, the words of each document in the mix, repeats counted."""
-    placed = drawn.join(edges, F.col("source").eqNullSafe(F.col("_of"))).withColumn("_b", _bin())
+    placed = _beside_source(drawn, edges).withColumn("_b", _bin())
     whole = F.col("_epochs") * F.col("size")
     inside = placed.where("_b <> _edge").withColumn(
         "taken", whole + F.when(F.col("_b") < F.col("_edge"), F.col("size")).otherwise(0))
