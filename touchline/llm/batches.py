@@ -10,8 +10,12 @@ import pyarrow.compute as pc
 
 
 def in_slices(batch: pa.RecordBatch, column: str = "_text", characters: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about so many bytes of text, at least a row each."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    """The rows of a batch in slices of about so many bytes of text, at least a row each.
+
+    ``column`` holds the texts, or their lengths.
+    """
+    lengths = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
+    sizes = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         done = sizes[start - 1] if start else 0

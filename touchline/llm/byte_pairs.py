@@ -145,16 +145,16 @@ class BytePairs:
                 found.update(zip(part, self._merge([w.encode() for w in part], width), strict=True))
         return found
 
+    def units(self, text: str) -> list[str]:
+        """The strings that are encoded on their own: special tokens, and the pre-tokens between them."""
+        if self._cut is None or not self._cut.search(text):
+            return self.pre_tokens(text)
+        parts = self._cut.split(text)   # special tokens stand at odd places
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.pre_tokens(part))]
+
     def encode(self, texts: list[str]) -> list[list[bytes]]:
-        """For each text its pre-tokens' ids, as little-endian 32-bit integers."""
-        split = []
-        for text in texts:
-            if self._cut is not None and self._cut.search(text):
-                parts = self._cut.split(text)   # special tokens stand at odd places
-                split.append([w for i, part in enumerate(parts) for w in ([part] if i % 2 else self.pre_tokens(part))])
-            else:
-                split.append(self.pre_tokens(text))
-        return self._looked_up(split)
+        """For each text the ids of its units, as little-endian 32-bit integers."""
+        return self._looked_up([self.units(text) for text in texts])
 
     def _looked_up(self, split: list[list[str]]) -> list[list[bytes]]:
         """Ids of pre-tokens, merging those that aren't remembered."""

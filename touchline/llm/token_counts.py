@@ -1,15 +1,21 @@
-"""Token counts that follow edits: only the pre-tokens around an edit are encoded again.
+"""Token counts that follow edits: only the text around an edit is encoded again.
 
-Per document, blocks of pre-tokens are the leaves of a segment tree whose nodes
-hold sums of characters and tokens. An edit is located by walking down the
-character sums. The text around it, from two pre-tokens earlier on, is cut into
-pre-tokens again until a cut falls on an old one; from there on nothing can
-differ. Only the touched leaves change, and the sums on their paths.
+Every document keeps a segment tree. Its leaves hold some pre-tokens each, with
+their lengths and token counts; its nodes hold sums of characters and tokens.
+:func:`count_texts` builds the trees once, and they are stored like any other
+column. :func:`edit_texts` takes stored trees and edits, and returns the trees
+of the edited texts, ready for the next edits.
+
+An edit is located by walking down the character sums. The text around it, from
+before the longest special token that it could complete, is cut into pre-tokens
+again until a cut falls on an old one; from there on nothing can differ. Only
+the leaves in between are opened and replaced, and the sums on their paths.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,30 +25,45 @@ from touchline.llm.batches import in_slices
 from touchline.llm.byte_pairs import BytePairs, loaded, vocabulary_path
 from touchline.llm.tables import whole_text
 
-BLOCK = 64   # pre-tokens of a leaf when the tree is built
+LEAF = 64   # pre-tokens of a new leaf; one that grows beyond four times as many is split
 EDITS = "array<struct<start:long,length:long,text:string>>"
+TREE = "struct<characters:array<long>,tokens:array<long>,leaves:array<struct<text:string,lengths:array<int>,tokens:array<int>>>>"
+
+Leaf = tuple[list[str], list[int]]   # pre-tokens, and the tokens of each
+
+
+def cut_leaves(words: list[str], counts: list[int]) -> list[Leaf]:
+    return [(words[i:i + LEAF], counts[i:i + LEAF]) for i in range(0, len(words), LEAF)]
+
+
+def sum_tree(sums: Sequence[int]) -> list[int]:
+    """Sums of all nodes, the root at 1, the children of i at 2i and 2i + 1, the leaves in the second half."""
+    width = 1 << (max(1, len(sums)) - 1).bit_length()
+    nodes = [0] * width + [*sums] + [0] * (width - len(sums))
+    for node in range(width - 1, 0, -1):
+        nodes[node] = nodes[2 * node] + nodes[2 * node + 1]
+    return nodes
 
 
 class CountedText:
-    """A text as a segment tree over blocks of pre-tokens."""
-
-    def __init__(self, coder: BytePairs, words: list[str], counts: list[int],
-                 count: Callable[[list[str]], list[int]] | None = None):
-        self._coder, self._count, self.encoded = coder, count or coder.count, 0
-        self._build(words, counts)
-
-    def _build(self, words: list[str], counts: list[int]) -> None:
-        self._blocks = [(words[i:i + BLOCK], counts[i:i + BLOCK]) for i in range(0, len(words), BLOCK)] or [([], [])]
-        self._width = 1 << (len(self._blocks) - 1).bit_length()
-        self._characters, self._tokens = [0] * 2 * self._width, [0] * 2 * self._width
-        for i, (block, sizes) in enumerate(self._blocks):
-            self._characters[self._width + i], self._tokens[self._width + i] = sum(map(len, block)), sum(sizes)
-        for node in range(self._width - 1, 0, -1):
-            self._renew(node)
-
-    def _renew(self, node: int) -> None:
-        for sums in (self._characters, self._tokens):
-            sums[node] = sums[2 * node] + sums[2 * node + 1]
+    """A text as a segment tree over leaves of pre-tokens.
+
+    A leaf is given as it is, or as the number of a stored one, which ``read``
+    opens when an edit comes near it.
+    """
+
+    def __init__(self, coder: BytePairs, leaves: Sequence[Leaf | int], characters: list[int], tokens: list[int],
+                 read: Callable[[int], Leaf] | None = None, count: Callable[[list[str]], list[int]] | None = None):
+        self._coder, self._read, self._count, self.encoded = coder, read, count or coder.count, 0
+        self.leaves: list[Leaf | int] = [*leaves] or [([], [])]
+        self._characters, self._tokens = [*characters], [*tokens]
+        self._reach = max(map(len, coder.special), default=1)
+
+    @classmethod
+    def of(cls, coder: BytePairs, text: str) -> CountedText:
+        words = coder.units(text)
+        leaves = cut_leaves(words, coder.count(words))
+        return cls(coder, leaves, *sums_of(leaves))
 
     @property
     def tokens(self) -> int:
@@ -52,41 +73,55 @@ class CountedText:
     def characters(self) -> int:
         return self._characters[1]
 
+    def stored(self) -> tuple[list[Leaf | int], list[int], list[int]]:
+        """Leaves and sums to store; leaves that edits have emptied are left out."""
+        width = len(self._characters) // 2
+        full = [i for i in range(len(self.leaves)) if self._characters[width + i]]
+        if len(full) == len(self.leaves):
+            return self.leaves, self._characters, self._tokens
+        return ([self.leaves[i] for i in full],
+                *(sum_tree([sums[width + i] for i in full]) for sums in (self._characters, self._tokens)))
+
+    def _open(self, leaf: int) -> Leaf:
+        found = self.leaves[leaf]
+        return self._read(found) if isinstance(found, int) else found
+
     def _locate(self, place: int) -> tuple[int, int, int]:
-        """Block and pre-token that hold the character before ``place``, and where the pre-token starts."""
-        node, before = 1, 0
-        while node < self._width:
+        """Leaf and pre-token that hold the character before ``place``, and where the pre-token starts."""
+        node, before, width = 1, 0, len(self._characters) // 2
+        while node < width:
             node *= 2
             if before + self._characters[node] < place:
                 before += self._characters[node]
                 node += 1
-        block = min(node - self._width, len(self._blocks) - 1)
-        for i, word in enumerate(self._blocks[block][0]):
+        leaf = min(node - width, len(self.leaves) - 1)
+        words = self._open(leaf)[0]
+        for i, word in enumerate(words):
             if before + len(word) >= place:
-                return block, i, before
+                return leaf, i, before
             before += len(word)
-        return block, len(self._blocks[block][0]), before
+        return leaf, len(words), before
 
-    def _one_earlier(self, block: int, word: int, begin: int) -> tuple[int, int, int]:
+    def _one_earlier(self, leaf: int, word: int, begin: int) -> tuple[int, int, int]:
         """The pre-token before: white space is shared out between two pre-tokens by what follows both."""
-        while block and not word:
-            block -= 1
-            word = len(self._blocks[block][0])
-        return (block, word - 1, begin - len(self._blocks[block][0][word - 1])) if word else (block, word, begin)
+        while leaf and not word:
+            leaf -= 1
+            word = len(self._open(leaf)[0])
+        return (leaf, word - 1, begin - len(self._open(leaf)[0][word - 1])) if word else (leaf, word, begin)
 
-    def _words_from(self, block: int, word: int) -> Iterator[tuple[int, int, str]]:
-        for b in range(block, len(self._blocks)):
-            words = self._blocks[b][0]
-            for i in range(word if b == block else 0, len(words)):
-                yield b, i, words[i]
+    def _words_from(self, leaf: int, word: int) -> Iterator[tuple[int, int, str]]:
+        for at in range(leaf, len(self.leaves)):
+            words = self._open(at)[0]
+            for i in range(word if at == leaf else 0, len(words)):
+                yield at, i, words[i]
 
     def replace(self, start: int, length: int, text: str) -> None:
         """Put ``text`` in the place of ``length`` characters from ``start``; both are held within the text."""
         start = min(max(0, start), self.characters)
         end = min(start + max(0, length), self.characters)
-        block, word, begin = self._one_earlier(*self._locate(start))
-        rest, old, at, more = self._words_from(block, word), "", begin, 2
-        last, cuts = (block, word), {}   # cuts: places behind the edit where an old pre-token ends, and which
+        leaf, word, begin = self._one_earlier(*self._locate(max(0, start - self._reach)))
+        rest, old, at, more = self._words_from(leaf, word), "", begin, 4
+        last, cuts = (leaf, word), {}   # cuts: places behind the edit where an old pre-token ends, and which
         while True:
             ahead = 0
             for b, i, piece in rest:
@@ -97,76 +132,146 @@ class CountedText:
                         break
             changed = old[:start - begin] + text + old[end - begin:]
             new, done, tail = [], 0, len(changed) - (start - begin) - len(text)
-            for piece in self._coder.pre_tokens(changed):
+            for piece in self._coder.units(changed):
                 new.append(piece)
                 done += len(piece)
                 behind = tail - (len(changed) - done)
-                # the last pre-token cut may depend on what follows it, unless nothing does
-                if behind in cuts and (done < len(changed) or at == self.characters):
-                    return self._put((block, word), cuts[behind], new)
+                # a cut may depend on what follows it, as far as a special token reaches
+                if behind in cuts and (len(changed) - done >= self._reach or at == self.characters):
+                    return self._put((leaf, word), cuts[behind], new)
             if at == self.characters:
-                return self._put((block, word), last, new)
+                return self._put((leaf, word), last, new)
             more *= 2
 
     def _put(self, first: tuple[int, int], last: tuple[int, int], words: list[str]) -> None:
         counts = self._count(words)
         self.encoded += sum(map(len, words))
         (a, i), (b, j) = first, last
-        head, tail = self._blocks[a], self._blocks[b]
-        kept = tail[0][j:], tail[1][j:]
-        self._blocks[a] = head[0][:i] + words + kept[0], head[1][:i] + counts + kept[1]
-        for block in range(a + 1, b + 1):
-            self._blocks[block] = [], []
-        if len(self._blocks[a][0]) > 8 * BLOCK:   # too large a leaf: cut everything into even blocks
-            every = [w for ws, _ in self._blocks for w in ws], [c for _, cs in self._blocks for c in cs]
-            return self._build(*every)
-        for block in range(a, b + 1):
-            self._characters[self._width + block] = sum(map(len, self._blocks[block][0]))
-            self._tokens[self._width + block] = sum(self._blocks[block][1])
-        low, high = (self._width + a) >> 1, (self._width + b) >> 1
-        while low:
-            for node in range(low, high + 1):
-                self._renew(node)
-            low, high = low >> 1, high >> 1
-
-
-def _edited(text: CountedText, edits: list[dict | None] | None) -> None:
-    for edit in edits or ():
+        head, tail = self._open(a), self._open(b)
+        merged = head[0][:i] + words + tail[0][j:], head[1][:i] + counts + tail[1][j:]
+        new = [merged] if len(merged[0]) <= 4 * LEAF else cut_leaves(*merged)
+        new += [([], [])] * (b - a + 1 - len(new))
+        sums, width = sums_of(new, leaves_only=True), len(self._characters) // 2
+        for nodes, fresh in zip((self._characters, self._tokens), sums, strict=True):
+            if len(new) > b - a + 1:   # the leaves behind move on
+                nodes[:] = sum_tree([*nodes[width:width + a], *fresh, *nodes[width + b + 1:width + len(self.leaves)]])
+                continue
+            nodes[width + a:width + b + 1] = fresh
+            low, high = (width + a) >> 1, (width + b) >> 1
+            while low:
+                for node in range(low, high + 1):
+                    nodes[node] = nodes[2 * node] + nodes[2 * node + 1]
+                low, high = low >> 1, high >> 1
+        self.leaves[a:b + 1] = new
+
+
+def sums_of(leaves: Sequence[Leaf], leaves_only: bool = False) -> tuple[list[int], list[int]]:
+    """Characters and tokens of all nodes over the leaves, or of the leaves alone."""
+    sums = [sum(map(len, words)) for words, _ in leaves], [sum(counts) for _, counts in leaves]
+    return sums if leaves_only else (sum_tree(sums[0]), sum_tree(sums[1]))
+
+
+def _apply(text: CountedText, edits: list[dict | None]) -> CountedText:
+    for edit in edits:
         if edit is not None:
             text.replace(edit["start"] or 0, edit["length"] or 0, edit["text"] or "")
+    return text
 
 
-def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Per document ``doc_id, n_tokens, edited_tokens, n_chars, edited_chars, encoded_chars``.
+def _lists(rows: list[list[int]], kind: pa.DataType) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), pa.array(chain.from_iterable(rows), kind))
+
+
+def _leaf_column(leaves: list[Leaf]) -> pa.StructArray:
+    return pa.StructArray.from_arrays(
+        [pa.array(["".join(words) for words, _ in leaves], pa.string()),
+         _lists([[*map(len, words)] for words, _ in leaves], pa.int32()), _lists([counts for _, counts in leaves], pa.int32())],
+        names=["text", "lengths", "tokens"])
+
 
-    ``docs`` has ``doc_id``, ``text`` and ``edits``, a list of ``start, length,
-    text``: from code point ``start`` on, ``length`` give way to ``text``. Edits
-    apply in order, each to what the ones before it left; places beyond the
-    text are held within it, and null lists, texts and fields count as empty.
-    ``encoded_chars`` tells how much had to be encoded again. Strings of special
-    tokens count as ordinary text.
+def _tree_column(characters: list[list[int]], tokens: list[list[int]], leaves: pa.StructArray, sizes: list[int]) -> pa.StructArray:
+    """Trees of several texts; ``sizes`` tells how many of the leaves each has."""
+    return pa.StructArray.from_arrays(
+        [_lists(characters, pa.int64()), _lists(tokens, pa.int64()),
+         pa.ListArray.from_arrays(pa.array([0, *accumulate(sizes)], pa.int32()), leaves)], names=["characters", "tokens", "leaves"])
+
+
+def count_texts(docs: DataFrame, path: str | None = None, keep_edits: bool = False) -> DataFrame:
+    """Per document ``doc_id, n_tokens, n_chars, tree``; with ``keep_edits`` also the column ``edits``.
+
+    Counts are those of the vocabulary file at ``path``; the string of a special
+    token is one token. A null or empty text has none, and a tree without leaves.
+    A text of any length is one row: its tree takes about twice its size.
     """
     file = path or vocabulary_path()
-    names = ("n_tokens", "edited_tokens", "n_chars", "edited_chars", "encoded_chars")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = loaded(file)
         for batch in batches:
             for part in in_slices(batch):
-                texts = [coder.pre_tokens(t) for t in part["_text"].to_pylist()]
-                given = list(zip(texts, coder.counts(texts), part["_edits"].to_pylist(), strict=True))
-                new: dict[str, int] = {}   # the edits run once to find new pre-tokens, which are then merged together
-                for words, counts, edits in given:
-                    _edited(CountedText(coder, words, counts, lambda ws: [new.setdefault(w, 0) for w in ws]), edits)
-                new = dict(zip(new, coder.count(list(new)), strict=True))
-                rows = []
-                for words, counts, edits in given:
-                    text = CountedText(coder, words, counts, lambda ws: [new[w] for w in ws])
-                    before = text.tokens, text.characters
-                    _edited(text, edits)
-                    rows.append((before[0], text.tokens, before[1], text.characters, text.encoded))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], *(pa.array(c, pa.int64()) for c in zip(*rows, strict=True))], names=["doc_id", *names])
-
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("_text"), F.col("edits").cast(EDITS).alias("_edits"))
-                .mapInArrow(count, "doc_id long, " + ", ".join(f"{n} long" for n in names)))
+                words = [coder.units(text) for text in part["_text"].to_pylist()]
+                leaves = [cut_leaves(*text) for text in zip(words, coder.counts(words), strict=True)]
+                characters, tokens = zip(*map(sums_of, leaves), strict=True)
+                columns = {"doc_id": part["doc_id"], "n_tokens": pa.array([sums[1] for sums in tokens], pa.int64()),
+                           "n_chars": pa.array([sums[1] for sums in characters], pa.int64()),
+                           "tree": _tree_column(characters, tokens, _leaf_column([*chain.from_iterable(leaves)]), [*map(len, leaves)])}
+                yield pa.RecordBatch.from_pydict(columns | ({"edits": part["edits"]} if keep_edits else {}))
+
+    edits = [F.col("edits").cast(EDITS).alias("edits")] if keep_edits else []
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("_text"), *edits)
+                .mapInArrow(count, f"doc_id long, n_tokens long, n_chars long, tree {TREE}" + f", edits {EDITS}" * keep_edits))
+
+
+def edit_texts(counted: DataFrame, path: str | None = None, trees: bool = True) -> DataFrame:
+    """Counts and trees of :func:`count_texts` after edits, from the stored trees alone.
+
+    ``counted`` has a column ``edits``, a list of ``start, length, text``: from
+    code point ``start`` on, ``length`` give way to ``text``. Edits apply in
+    order, each to what the ones before it left; places beyond the text are held
+    within it, and null lists, edits and fields count as empty. Added to ``doc_id,
+    n_tokens, n_chars, tree`` are ``old_tokens``, ``old_chars`` and ``encoded_chars``,
+    which tells how much had to be encoded again. Without ``trees``, ``tree`` is left out.
+    """
+    file = path or vocabulary_path()
+    names = ("n_tokens", "n_chars", "old_tokens", "old_chars", "encoded_chars")
+
+    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = loaded(file)
+        for part in chain.from_iterable(in_slices(batch, "n_chars") for batch in batches):
+            characters, tokens, leaves = part["tree"].flatten()
+            places, stored = leaves.offsets.to_pylist(), leaves.values
+            texts, lengths, counts = stored.flatten()
+
+            def read(leaf: int) -> Leaf:
+                text, ends = texts[leaf].as_py(), [*accumulate(lengths[leaf].as_py(), initial=0)]
+                return [text[a:b] for a, b in zip(ends, ends[1:])], counts[leaf].as_py()
+
+            given = list(zip(places, places[1:], characters.to_pylist(), tokens.to_pylist(), part["edits"].to_pylist(), strict=False))
+            run = lambda count: [_apply(CountedText(coder, range(a, b), c, t, read, count), edits or []) for a, b, c, t, edits in given]
+            new: dict[str, int] = {}   # the edits run once to find new pre-tokens, which are then merged together
+            run(lambda words: [new.setdefault(w, 0) for w in words])
+            new = dict(zip(new, coder.count([*new]), strict=True))
+            edited = run(lambda words: [new[w] for w in words])
+            rows = [(text.tokens, text.characters, t[1], c[1], text.encoded) for text, (_, _, c, t, _) in zip(edited, given, strict=True)]
+            columns = {"doc_id": part["doc_id"]} | {n: pa.array(c, pa.int64()) for n, c in zip(names, zip(*rows, strict=True), strict=True)}
+            if trees:
+                kept, *sums = zip(*(text.stored() for text in edited), strict=True)
+                fresh = [leaf for leaf in chain.from_iterable(kept) if not isinstance(leaf, int)]
+                number = iter(range(len(stored), len(stored) + len(fresh)))
+                order = [leaf if isinstance(leaf, int) else next(number) for leaf in chain.from_iterable(kept)]
+                every = pa.concat_arrays([stored, _leaf_column(fresh).cast(stored.type)]).take(pa.array(order, pa.int64()))
+                columns["tree"] = _tree_column(*sums, every, [*map(len, kept)])
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return (counted.select("doc_id", "n_chars", "tree", F.col("edits").cast(EDITS).alias("edits"))
+                   .mapInArrow(edit, "doc_id long, " + ", ".join(f"{n} long" for n in names) + f", tree {TREE}" * trees))
+
+
+def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Per document ``doc_id, n_tokens, edited_tokens, n_chars, edited_chars, encoded_chars``.
+
+    ``docs`` has ``doc_id``, ``text`` and ``edits`` as :func:`edit_texts` takes them.
+    """
+    after = edit_texts(count_texts(docs, path, keep_edits=True), path, trees=False)
+    return after.select("doc_id", F.col("old_tokens").alias("n_tokens"), F.col("n_tokens").alias("edited_tokens"),
+                        F.col("old_chars").alias("n_chars"), F.col("n_chars").alias("edited_chars"), "encoded_chars")
