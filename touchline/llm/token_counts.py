@@ -15,8 +15,10 @@ the leaves in between are opened and replaced, and the sums on their paths.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -178,21 +180,37 @@ def _apply(text: CountedText, edits: list[dict | None]) -> CountedText:
     return text
 
 
-def _lists(rows: list[list[int]], kind: pa.DataType) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), pa.array(chain.from_iterable(rows), kind))
+def _lists(rows: list[list[int]], kind: type) -> pa.ListArray:
+    ends = [0, *accumulate(map(len, rows))]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.fromiter(chain.from_iterable(rows), kind, ends[-1])))
 
 
 def _leaf_column(leaves: list[Leaf]) -> pa.StructArray:
     return pa.StructArray.from_arrays(
         [pa.array(["".join(words) for words, _ in leaves], pa.string()),
-         _lists([[*map(len, words)] for words, _ in leaves], pa.int32()), _lists([counts for _, counts in leaves], pa.int32())],
+         _lists([[*map(len, words)] for words, _ in leaves], np.int32), _lists([counts for _, counts in leaves], np.int32)],
         names=["text", "lengths", "tokens"])
 
 
+def _reader(leaves: pa.StructArray) -> Callable[[int], Leaf]:
+    """Opens stored leaves by number, each once."""
+    texts, lengths, counts = leaves.flatten()
+    bounds = lengths.offsets.to_numpy()
+    lengths, counts = lengths.values.to_numpy(), counts.values.to_numpy()   # both have an entry per pre-token
+
+    @cache
+    def read(leaf: int) -> Leaf:
+        text, inside = texts[leaf].as_py(), slice(bounds[leaf], bounds[leaf + 1])
+        ends = lengths[inside].cumsum().tolist()
+        return [text[a:b] for a, b in zip([0, *ends], ends)], counts[inside].tolist()
+
+    return read
+
+
 def _tree_column(characters: list[list[int]], tokens: list[list[int]], leaves: pa.StructArray, sizes: list[int]) -> pa.StructArray:
     """Trees of several texts; ``sizes`` tells how many of the leaves each has."""
     return pa.StructArray.from_arrays(
-        [_lists(characters, pa.int64()), _lists(tokens, pa.int64()),
+        [_lists(characters, np.int64), _lists(tokens, np.int64),
          pa.ListArray.from_arrays(pa.array([0, *accumulate(sizes)], pa.int32()), leaves)], names=["characters", "tokens", "leaves"])
 
 
@@ -240,12 +258,7 @@ def edit_texts(counted: DataFrame, path: str | None = None, trees: bool = True)
         for part in chain.from_iterable(in_slices(batch, "n_chars") for batch in batches):
             characters, tokens, leaves = part["tree"].flatten()
             places, stored = leaves.offsets.to_pylist(), leaves.values
-            texts, lengths, counts = stored.flatten()
-
-            def read(leaf: int) -> Leaf:
-                text, ends = texts[leaf].as_py(), [*accumulate(lengths[leaf].as_py(), initial=0)]
-                return [text[a:b] for a, b in zip(ends, ends[1:])], counts[leaf].as_py()
-
+            read = _reader(stored)
             given = list(zip(places, places[1:], characters.to_pylist(), tokens.to_pylist(), part["edits"].to_pylist(), strict=False))
             run = lambda count: [_apply(CountedText(coder, range(a, b), c, t, read, count), edits or []) for a, b, c, t, edits in given]
             new: dict[str, int] = {}   # the edits run once to find new pre-tokens, which are then merged together
