@@ -51,6 +51,22 @@ def test_refreshed_statuses_never_fall(spark, scratch):
     assert refresh_stored_status(spark, crm, table).isEmpty() and table.read().count() == 4
 
 
+def test_refresh_rewrites_changed_months_alone(spark, scratch):
+    table = LeadTable(spark, f"{scratch}/leads")
+    table.replace_all(leads_frame(spark, [
+        {"Mobile": "9000000001", "Status": "Open"}, {"Mobile": "9000000009", "Status": "Open"},
+        {"Mobile": "9000000001", "Status": "Open", "Month": None, "Year": None},
+        {"Mobile": "9000000001", "Status": "Converted", "Date": dt.date(2024, 5, 1)}]))
+    files = lambda month: {r[0] for r in table.read().where(month).select(F.input_file_name()).collect()}
+    before = files("Month = 1"), files("Month = 5"), files("Month is null")
+    crm = spark.createDataFrame([(1, "1/5/2024", "9000000001", "Closed", "Intercity")],
+                                "line_no long, created_date string, Mobile string, Status string, Shifting_Type string")
+    assert [tuple(r) for r in refresh_stored_status(spark, crm, table).collect()] == [("Open", "Closed", 2)]
+    assert {(r.Mobile, r.Month, r.Status) for r in table.read().collect()} == {
+        ("9000000001", 1, "Closed"), ("9000000009", 1, "Open"), ("9000000001", None, "Closed"), ("9000000001", 5, "Converted")}
+    assert files("Month = 5") == before[1] and not files("Month = 1") & before[0] and not files("Month is null") & before[2]
+
+
 def test_uploaded_side_files_make_one_profile_per_bucket(spark, scratch):
     """Made-up uploads: two mobile headers each, short rows, and a line number of their own."""
     with open(f"{scratch}/types.csv", "w", encoding="utf-8-sig") as f:

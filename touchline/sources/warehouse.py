@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,13 +150,14 @@ class LeadTable:
         """
         months = (batch.select(*self.partition_by).where(F.col("Year").isNotNull() & F.col("Month").isNotNull())
                        .distinct().collect())
-        stored = self.read()
-        if not months:
-            return stored.where(F.lit(False))
-        cond = F.lit(False)
-        for row in months:
-            cond = cond | ((F.col("Year") == row["Year"]) & (F.col("Month") == row["Month"]))
-        return stored.where(cond)
+        return self.read_partitions(months)
+
+    def read_partitions(self, keys: Sequence[Row]) -> DataFrame:
+        """Only the given partitions, null values included."""
+        wanted = F.lit(False)
+        for key in keys:
+            wanted = wanted | reduce(and_, [F.col(c).eqNullSafe(F.lit(key[c])) for c in self.partition_by])
+        return self.read().where(wanted)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Rewrite exactly the partitions present in ``rows``; every other partition is untouched.
