@@ -30,6 +30,8 @@ from touchline.llm.tables import whole_text
 LEAF = 64   # pre-tokens of a new leaf; one that grows beyond four times as many is split
 EDITS = "array<struct<start:long,length:long,text:string>>"
 TREE = "struct<characters:array<long>,tokens:array<long>,leaves:array<struct<text:string,lengths:array<int>,tokens:array<int>>>>"
+_EDITED = ("n_tokens", "n_chars", "old_tokens", "old_chars", "encoded_chars")
+_EDITED_SCHEMA = "doc_id long, " + ", ".join(f"{name} long" for name in _EDITED)
 
 Leaf = tuple[list[str], list[int]]   # pre-tokens, and the tokens of each
 
@@ -214,33 +216,61 @@ def _tree_column(characters: list[list[int]], tokens: list[list[int]], leaves: p
          pa.ListArray.from_arrays(pa.array([0, *accumulate(sizes)], pa.int32()), leaves)], names=["characters", "tokens", "leaves"])
 
 
-def count_texts(docs: DataFrame, path: str | None = None, keep_edits: bool = False) -> DataFrame:
-    """Per document ``doc_id, n_tokens, n_chars, tree``; with ``keep_edits`` also the column ``edits``.
+def _count_batches(batches: Iterator[pa.RecordBatch], file: str, keep_edits: bool) -> Iterator[pa.RecordBatch]:
+    coder = loaded(file)
+    for batch in batches:
+        for part in in_slices(batch):
+            words = [coder.units(text) for text in part["_text"].to_pylist()]
+            leaves = [cut_leaves(*text) for text in zip(words, coder.counts(words), strict=True)]
+            characters, tokens = zip(*map(sums_of, leaves), strict=True)
+            columns = {"doc_id": part["doc_id"], "n_tokens": pa.array([sums[1] for sums in tokens], pa.int64()),
+                       "n_chars": pa.array([sums[1] for sums in characters], pa.int64()),
+                       "tree": _tree_column(characters, tokens, _leaf_column([*chain.from_iterable(leaves)]), [*map(len, leaves)])}
+            yield pa.RecordBatch.from_pydict(columns | ({"edits": part["edits"]} if keep_edits else {}))
+
+
+def _edit_batches(batches: Iterator[pa.RecordBatch], file: str, trees: bool) -> Iterator[pa.RecordBatch]:
+    coder = loaded(file)
+    for part in chain.from_iterable(in_slices(batch, "n_chars") for batch in batches):
+        characters, tokens, leaves = part["tree"].flatten()
+        places, stored = leaves.offsets.to_pylist(), leaves.values
+        read = _reader(stored)
+        given = list(zip(places, places[1:], characters.to_pylist(), tokens.to_pylist(), part["edits"].to_pylist(), strict=False))
+        run = lambda count: [_apply(CountedText(coder, range(a, b), c, t, read, count), edits or []) for a, b, c, t, edits in given]
+        new: dict[str, int] = {}   # the edits run once to find new pre-tokens, which are then merged together
+        run(lambda words: [new.setdefault(w, 0) for w in words])
+        new = dict(zip(new, coder.count([*new]), strict=True))
+        edited = run(lambda words: [new[w] for w in words])
+        rows = [(text.tokens, text.characters, t[1], c[1], text.encoded) for text, (_, _, c, t, _) in zip(edited, given, strict=True)]
+        columns = {"doc_id": part["doc_id"]} | {n: pa.array(c, pa.int64()) for n, c in zip(_EDITED, zip(*rows, strict=True), strict=True)}
+        if trees:
+            kept, *sums = zip(*(text.stored() for text in edited), strict=True)
+            fresh = [leaf for leaf in chain.from_iterable(kept) if not isinstance(leaf, int)]
+            number = iter(range(len(stored), len(stored) + len(fresh)))
+            order = [leaf if isinstance(leaf, int) else next(number) for leaf in chain.from_iterable(kept)]
+            every = pa.concat_arrays([stored, _leaf_column(fresh).cast(stored.type)]).take(pa.array(order, pa.int64()))
+            columns["tree"] = _tree_column(*sums, every, [*map(len, kept)])
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _given(docs: DataFrame, edits: bool) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("_text"),
+                       *[F.col("edits").cast(EDITS).alias("edits")] * edits)
+
+
+def count_texts(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Per document ``doc_id, n_tokens, n_chars, tree``.
 
     Counts are those of the vocabulary file at ``path``; the string of a special
     token is one token. A null or empty text has none, and a tree without leaves.
     A text of any length is one row: its tree takes about twice its size.
     """
     file = path or vocabulary_path()
+    return _given(docs, edits=False).mapInArrow(lambda batches: _count_batches(batches, file, keep_edits=False),
+                                                f"doc_id long, n_tokens long, n_chars long, tree {TREE}")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = loaded(file)
-        for batch in batches:
-            for part in in_slices(batch):
-                words = [coder.units(text) for text in part["_text"].to_pylist()]
-                leaves = [cut_leaves(*text) for text in zip(words, coder.counts(words), strict=True)]
-                characters, tokens = zip(*map(sums_of, leaves), strict=True)
-                columns = {"doc_id": part["doc_id"], "n_tokens": pa.array([sums[1] for sums in tokens], pa.int64()),
-                           "n_chars": pa.array([sums[1] for sums in characters], pa.int64()),
-                           "tree": _tree_column(characters, tokens, _leaf_column([*chain.from_iterable(leaves)]), [*map(len, leaves)])}
-                yield pa.RecordBatch.from_pydict(columns | ({"edits": part["edits"]} if keep_edits else {}))
 
-    edits = [F.col("edits").cast(EDITS).alias("edits")] if keep_edits else []
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("_text"), *edits)
-                .mapInArrow(count, f"doc_id long, n_tokens long, n_chars long, tree {TREE}" + f", edits {EDITS}" * keep_edits))
-
-
-def edit_texts(counted: DataFrame, path: str | None = None, trees: bool = True) -> DataFrame:
+def edit_texts(counted: DataFrame, path: str | None = None) -> DataFrame:
     """Counts and trees of :func:`count_texts` after edits, from the stored trees alone.
 
     ``counted`` has a column ``edits``, a list of ``start, length, text``: from
@@ -248,43 +278,21 @@ def edit_texts(counted: DataFrame, path: str | None = None, trees: bool = True)
     order, each to what the ones before it left; places beyond the text are held
     within it, and null lists, edits and fields count as empty. Added to ``doc_id,
     n_tokens, n_chars, tree`` are ``old_tokens``, ``old_chars`` and ``encoded_chars``,
-    which tells how much had to be encoded again. Without ``trees``, ``tree`` is left out.
+    which tells how much had to be encoded again.
     """
     file = path or vocabulary_path()
-    names = ("n_tokens", "n_chars", "old_tokens", "old_chars", "encoded_chars")
-
-    def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = loaded(file)
-        for part in chain.from_iterable(in_slices(batch, "n_chars") for batch in batches):
-            characters, tokens, leaves = part["tree"].flatten()
-            places, stored = leaves.offsets.to_pylist(), leaves.values
-            read = _reader(stored)
-            given = list(zip(places, places[1:], characters.to_pylist(), tokens.to_pylist(), part["edits"].to_pylist(), strict=False))
-            run = lambda count: [_apply(CountedText(coder, range(a, b), c, t, read, count), edits or []) for a, b, c, t, edits in given]
-            new: dict[str, int] = {}   # the edits run once to find new pre-tokens, which are then merged together
-            run(lambda words: [new.setdefault(w, 0) for w in words])
-            new = dict(zip(new, coder.count([*new]), strict=True))
-            edited = run(lambda words: [new[w] for w in words])
-            rows = [(text.tokens, text.characters, t[1], c[1], text.encoded) for text, (_, _, c, t, _) in zip(edited, given, strict=True)]
-            columns = {"doc_id": part["doc_id"]} | {n: pa.array(c, pa.int64()) for n, c in zip(names, zip(*rows, strict=True), strict=True)}
-            if trees:
-                kept, *sums = zip(*(text.stored() for text in edited), strict=True)
-                fresh = [leaf for leaf in chain.from_iterable(kept) if not isinstance(leaf, int)]
-                number = iter(range(len(stored), len(stored) + len(fresh)))
-                order = [leaf if isinstance(leaf, int) else next(number) for leaf in chain.from_iterable(kept)]
-                every = pa.concat_arrays([stored, _leaf_column(fresh).cast(stored.type)]).take(pa.array(order, pa.int64()))
-                columns["tree"] = _tree_column(*sums, every, [*map(len, kept)])
-            yield pa.RecordBatch.from_pydict(columns)
-
     return (counted.select("doc_id", "n_chars", "tree", F.col("edits").cast(EDITS).alias("edits"))
-                   .mapInArrow(edit, "doc_id long, " + ", ".join(f"{n} long" for n in names) + f", tree {TREE}" * trees))
+                   .mapInArrow(lambda batches: _edit_batches(batches, file, trees=True), f"{_EDITED_SCHEMA}, tree {TREE}"))
 
 
 def count_tokens(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Per document ``doc_id, n_tokens, edited_tokens, n_chars, edited_chars, encoded_chars``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``edits`` as :func:`edit_texts` takes them.
+    ``docs`` has ``doc_id``, ``text`` and ``edits`` as :func:`edit_texts` takes
+    them. Both steps run in the same task, and no tree leaves it.
     """
-    after = edit_texts(count_texts(docs, path, keep_edits=True), path, trees=False)
+    file = path or vocabulary_path()
+    after = _given(docs, edits=True).mapInArrow(
+        lambda batches: _edit_batches(_count_batches(batches, file, keep_edits=True), file, trees=False), _EDITED_SCHEMA)
     return after.select("doc_id", F.col("old_tokens").alias("n_tokens"), F.col("n_tokens").alias("edited_tokens"),
                         F.col("old_chars").alias("n_chars"), F.col("n_chars").alias("edited_chars"), "encoded_chars")
