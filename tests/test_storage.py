@@ -7,8 +7,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from touchline.plans import publish as publishing
 from touchline.plans.publish import BatchRejected, overwrite, preview, publish, publish_enriched
 from touchline.schema import ENRICHED_SCHEMA, LEAD_COLUMNS, LEAD_SCHEMA
 from touchline.sources import export as export_io
@@ -66,6 +68,29 @@ def test_publish_rewrites_only_touched_months(spark, scratch):
     assert not os.path.exists(leftovers) or os.listdir(leftovers) == []
 
 
+def test_merged_months_are_written_without_another_shuffle(spark, scratch, monkeypatch):
+    """Made-up numbers over two months, in several slices a month: right rows, few files, and one shuffle of the batch."""
+    def rows(numbers, day):
+        return [{"Mobile": f"90{n:08d}", "Date": dt.date(2024, month, day)} for n in numbers for month in (1, 2)]
+
+    table = stored_table(spark, scratch, rows(range(0, 60), 5) + [{"Mobile": None, "Date": dt.date(2024, 1, 7)}])
+    plans = {}
+    write = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans[path.replace(scratch, "")] = self._df._jdf.queryExecution().toString()
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    monkeypatch.setattr(publishing, "SLICE_ROWS", 40)
+    result = publish(spark, leads_frame(spark, rows(range(40, 100), 9)), table)
+    assert (result.new_records, result.total_rows) == (80, 201)
+    days = {(r.Mobile, r.Month): r.Date.day for r in table.read().collect()}
+    assert days == {(None, 1): 7} | {(f"90{n:08d}", m): 5 if n < 40 else 9 for n in range(100) for m in (1, 2)}
+    final = next(plan for path, plan in plans.items() if path == table.path.replace(scratch, ""))
+    assert "Exchange" not in final and "Rebalance" not in final
+
+
 def test_publish_rejects_bad_batch_before_touching_target(spark, scratch):
     table = stored_table(spark, scratch, [{"Mobile": "9000000001"}])
     dup = leads_frame(spark, [{"Mobile": "9000000002"}, {"Mobile": "9000000002"}])
